@@ -34,9 +34,14 @@ class RejectedMessages(Exception):
     """Raised when a run is asked to fail on the first message that cannot become an event."""
 
 
-def parse_text_fields(value: Column) -> Column:
-    """The message as a struct of the 16 event fields as text, plus the corrupt-record marker."""
-    return F.from_json(value, _TEXT_SCHEMA, _JSON_OPTIONS)
+def parse_text_fields(value: Column, extra: tuple[str, ...] = ()) -> Column:
+    """The message as a struct of the 16 event fields (and any ``extra`` fields) as text, plus the corrupt-record
+    marker."""
+    schema = _TEXT_SCHEMA
+    if extra:
+        schema = T.StructType([*_TEXT_SCHEMA.fields[:-1], *[T.StructField(f, T.StringType()) for f in extra],
+                               _TEXT_SCHEMA.fields[-1]])
+    return F.from_json(value, schema, _JSON_OPTIONS)
 
 
 def is_whole_object(value: Column, parsed: Column) -> Column:
@@ -62,9 +67,9 @@ def typed_event_columns(parsed: Column) -> list[Column]:
     return cols
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages with their parsed text struct and a reject reason (null for a good event)."""
-    parsed = parse_text_fields(F.col("value"))
+    parsed = parse_text_fields(F.col("value"), extra)
     staged = messages.withColumn("_p", parsed)
     p = F.col("_p")
     id_text = p["id_recebivel"]
@@ -74,18 +79,20 @@ def classify(messages: DataFrame) -> DataFrame:
     return staged.withColumn("_reason", reason)
 
 
-def parse_events(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def parse_events(messages: DataFrame, keep: list[str] | None = None,
+                 extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split messages into (events, rejects).
 
     Events carry ``msg_seq``, ``arrival_ts`` (plus any ``keep`` columns) and the 16 typed event fields; a missing
     or null ``tipo_evento`` becomes ``unknown`` and type text is kept exactly as sent. Rejects carry the message
     and ``reason``: ``malformed`` for text that is not one JSON object, ``missing_id`` for an object whose
     ``id_recebivel`` is absent, null, not a string or empty. Every message lands on exactly one side.
+    ``extra`` names fields outside the 16 (such as ``codigo_cliente``) to keep as text.
     """
     keep = keep or []
-    staged = classify(messages)
+    staged = classify(messages, extra)
     events = staged.filter(F.col("_reason").isNull()).select(
-        "msg_seq", "arrival_ts", *keep, *typed_event_columns(F.col("_p")))
+        "msg_seq", "arrival_ts", *keep, *typed_event_columns(F.col("_p")), *[F.col("_p")[f].alias(f) for f in extra])
     rejects = staged.filter(F.col("_reason").isNotNull()).select(
         "msg_seq", "topic", "value", "arrival_ts", F.col("_reason").alias("reason"))
     return events, rejects

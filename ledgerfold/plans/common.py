@@ -17,9 +17,10 @@ from ledgerfold.sources import tables
 REJECT_SCHEMA = "msg_seq bigint, topic string, value string, arrival_ts timestamp, reason string"
 
 
-def parsed_messages(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def parsed_messages(spark: SparkSession, base_dir: str, keep: list[str] | None = None,
+                    extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(events, rejects) of the stored topic messages."""
-    return parse_events(tables.messages(spark, base_dir), keep=keep)
+    return parse_events(tables.messages(spark, base_dir), keep=keep, extra=extra)
 
 
 def current_history(spark: SparkSession, base_dir: str) -> DataFrame:
