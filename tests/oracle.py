@@ -53,20 +53,25 @@ def same(a: Any, b: Any, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
     return a == b
 
 
+def _sort_key(d: dict) -> str:
+    return repr(sorted((k, repr(v)) for k, v in d.items()))
+
+
 def compare(spark_df, sql: str, base_dir: str, key: list[str], ignore: tuple[str, ...] = ()) -> list[str]:
-    """Differences between the Spark result and the SQL result, matched on ``key``; empty when they agree."""
+    """Differences between the Spark result and the SQL result, matched on ``key``; empty when they agree.
+
+    Rows sharing a key (when the input itself repeats rows) are compared as multisets.
+    """
     cols, rows = duckdb_rows(sql, base_dir)
-    expected = {}
+    expected: dict = {}
     for r in rows:
         d = dict(zip(cols, (_norm(x) for x in r)))
-        expected[tuple(d[k] for k in key)] = d
-    got = {}
+        expected.setdefault(tuple(d[k] for k in key), []).append(d)
+    got: dict = {}
     for r in spark_df.collect():
         d = {k: _norm(v) for k, v in r.asDict(recursive=False).items()}
-        got[tuple(d[k] for k in key)] = d
+        got.setdefault(tuple(d[k] for k in key), []).append(d)
     problems = []
-    if len(got) != spark_df.count():
-        problems.append("duplicate keys in the Spark result")
     missing = expected.keys() - got.keys()
     extra = got.keys() - expected.keys()
     if missing:
@@ -74,12 +79,16 @@ def compare(spark_df, sql: str, base_dir: str, key: list[str], ignore: tuple[str
     if extra:
         problems.append(f"{len(extra)} extra keys, e.g. {sorted(extra, key=str)[:3]}")
     for k in expected.keys() & got.keys():
-        e, g = expected[k], got[k]
-        for c in e:
-            if c in ignore or c not in g:
-                continue
-            if not same(e[c], g[c]):
-                problems.append(f"{k} {c}: expected {e[c]!r}, got {g[c]!r}")
-                if len(problems) > 20:
-                    return problems
+        es, gs = expected[k], got[k]
+        if len(es) != len(gs):
+            problems.append(f"{k}: {len(es)} expected rows, {len(gs)} got")
+            continue
+        for e, g in zip(sorted(es, key=_sort_key), sorted(gs, key=_sort_key)):
+            for c in e:
+                if c in ignore or c not in g:
+                    continue
+                if not same(e[c], g[c]):
+                    problems.append(f"{k} {c}: expected {e[c]!r}, got {g[c]!r}")
+                    if len(problems) > 20:
+                        return problems
     return problems
