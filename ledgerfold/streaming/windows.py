@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.functions.times import parse_rfc3339
-from ledgerfold.operators.parse import parse_events
+from ledgerfold.operators.parse import classify, parse_events
 
 DEFAULT_SIZE = "15 seconds"
 
@@ -19,15 +19,18 @@ DEFAULT_SIZE = "15 seconds"
 def arrival_window_counts(messages: DataFrame, size: str = DEFAULT_SIZE, delay: str = "0 seconds") -> DataFrame:
     """Per receivable and arrival window, the number of parsed events; the watermark evicts closed windows.
 
-    The watermark is declared on the raw messages, so every consumed message moves the clock, even one that
-    fails to parse.
+    The watermark is declared on the raw messages and nothing is filtered before the aggregation, so every
+    consumed message moves the clock, even one that fails to parse: rejects are grouped under a null key and
+    only counted events survive the filter on the aggregate.
     """
-    clocked = messages.withWatermark("arrival_ts", delay)
-    events, _ = parse_events(clocked)
-    grouped = events.groupBy("id_recebivel", F.window("arrival_ts", size).alias("_w")).agg(
-        F.count(F.lit(1)).alias("event_count"))
-    return grouped.select("id_recebivel", F.col("_w.start").alias("window_start"),
-                          F.col("_w.end").alias("window_end"), "event_count")
+    staged = classify(messages.withWatermark("arrival_ts", delay))
+    valid = F.col("_reason").isNull()
+    key = F.when(valid, F.col("_p")["id_recebivel"]).alias("id_recebivel")
+    grouped = staged.groupBy(key, F.window("arrival_ts", size).alias("_w")).agg(
+        F.count_if(valid).alias("event_count"))
+    return grouped.filter(F.col("event_count") > 0).select(
+        "id_recebivel", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        "event_count")
 
 
 def emit_on_close(messages: DataFrame, path: str, checkpoint: str, size: str = DEFAULT_SIZE,
