@@ -170,7 +170,7 @@ def available_balance(items: DataFrame, spec: LifecycleSpec = RECEIVABLES) -> Da
 
 
 def fill_defaults(docs: DataFrame) -> DataFrame:
-    """Missing header values as the Python writer stores them: '' for text, 0 for codes, 0.0 for the original."""
+    """Missing header values filled as some writers store them: '' for text, 0 for codes, 0.0 for the original."""
     fills = {"id_pagamento": F.lit(""), "data_vencimento": F.lit(""), "timestamp": F.lit(""),
              "codigo_produto": F.lit(0), "codigo_produto_parceiro": F.lit(0), "modalidade": F.lit(0),
              "valor_original": F.lit(0.0)}

@@ -82,7 +82,7 @@ def lifecycle_by_type_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_window_count(docs: DataFrame, events: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """Replace the lifetime event count by the arrivals in the latest window, as the running jobs write it."""
+    """Replace the lifetime event count by the arrivals in the latest window, as windowed writers count it."""
     counts = L.arrival_window_counts(events, window_ms)
     return (docs.join(counts, "id_recebivel", "left")
             .withColumn("quantidade_eventos", F.col("window_events"))

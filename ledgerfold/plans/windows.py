@@ -146,8 +146,8 @@ def attach_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_generic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each window group with its raw messages and its stored items as attribute maps.
 
-    ``total_event_count`` adds the window's count and the stored items, so events already stored count twice,
-    as the generic design specifies.
+    ``total_event_count`` adds the window's count and the stored items by definition, so events of the window
+    that are already stored count twice.
     """
     events, _ = common.parsed_messages(spark, base_dir, keep=["value"])
     entry = F.struct(F.col("arrival_ts").alias("_t"), F.col("msg_seq").alias("_s"), F.col("value").alias("v"))

@@ -1,4 +1,4 @@
-"""Field lists and types of the receivable data contract.
+"""Field lists and types of the receivable events and documents.
 
 Field names are Portuguese, as on the wire: recebivel = receivable, pagamento = payment, agendado = scheduled
 (the opening event), cancelado = cancelled, negociado = negotiated, valor = amount, disponivel = available,
