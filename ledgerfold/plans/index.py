@@ -249,3 +249,14 @@ def index_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("f_valor_disponivel").alias("fresh_available"),
                        F.col("i_quantidade_eventos").alias("index_events"),
                        F.col("f_quantidade_eventos").alias("fresh_events")).filter(F.col("kind").isNotNull())
+
+
+def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product code and modality: documents, original and available sums, overdrawn count, mean events."""
+    docs = current_documents(spark, base_dir)
+    return docs.groupBy("codigo_produto", "modalidade").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.coalesce(F.sum("valor_original"), F.lit(0.0)).alias("sum_original"),
+        F.coalesce(F.sum("valor_disponivel"), F.lit(0.0)).alias("sum_available"),
+        F.count_if(F.col("valor_disponivel") < 0).alias("overdrawn"),
+        F.avg("quantidade_eventos").alias("mean_events"))

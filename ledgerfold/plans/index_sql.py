@@ -170,3 +170,9 @@ IDS_WITHOUT_DOCUMENT_SQL = "WITH " + CURRENT_ITEMS_CTE.strip() + """
 SELECT h.id_recebivel, (SELECT count(*) FROM current_items c WHERE c.id_recebivel = h.id_recebivel) AS history_items
 FROM (SELECT DISTINCT id_recebivel FROM history_items) h
 WHERE h.id_recebivel NOT IN (SELECT id_recebivel FROM index_docs)"""
+
+PRODUCT_TOTALS_SQL = _WITH_DOCS + """
+SELECT codigo_produto, modalidade, count(*) AS documents, coalesce(sum(valor_original), 0) AS sum_original,
+  coalesce(sum(valor_disponivel), 0) AS sum_available, count(*) FILTER (WHERE valor_disponivel < 0) AS overdrawn,
+  avg(quantidade_eventos) AS mean_events
+FROM docs GROUP BY codigo_produto, modalidade"""

@@ -240,3 +240,25 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
         "id_recebivel", "tipo_evento", "child_id", "requested", granted.alias("granted"),
         F.greatest(F.col("_orig") - F.col("_cum"), F.lit(0.0)).alias("remaining_after"),
     ).filter(F.col("granted") > 0)
+
+
+def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Per receivable, the available balance after each cancellation or negotiation, in item order.
+
+    A statement view of the lifecycle: every movement with the balance it leaves, so a receivable's path below
+    zero can be read off directly. The running sum is chunked by time, so a hot receivable is spread out.
+    """
+    items = common.items(spark, base_dir)
+    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
+    tipo = F.col("tipo_evento")
+    moves = items.filter(tipo.isin("cancelado", "negociado")).select(
+        "id_recebivel", "tipo_evento", "child_id", "ord_ts", F.col("ord.src").alias("_o1"),
+        F.col("ord.ts").alias("_o2"), F.col("ord.tie").alias("_o3"), F.col("ord.tie2").alias("_o4"),
+        F.coalesce(F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado")),
+                   F.lit(0.0)).alias("amount"))
+    chunk = F.col("_o1") * F.lit(10 ** 12) + F.floor(F.unix_seconds("_o2") / F.lit(chunk_seconds))
+    order_cols = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
+    cum = chunked_running_sum(moves, "id_recebivel", order_cols, chunk, "amount", "_moved")
+    return cum.join(original, "id_recebivel", "left").select(
+        "id_recebivel", "tipo_evento", "child_id", "ord_ts", "amount",
+        (F.coalesce(F.col("_orig"), F.lit(0.0)) - F.col("_moved")).alias("available_after"))

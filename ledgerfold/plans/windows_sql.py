@@ -162,3 +162,13 @@ SELECT id_recebivel || '_' || (ws + 15000)::VARCHAR AS doc_id, id_recebivel, ws
   coalesce(valor_original, 0) - valor_total_cancelado - valor_total_negociado AS valor_disponivel,
   valor_total_cancelado, valor_total_negociado, quantidade_eventos, quantidade_cancelamentos, quantidade_negociacoes
 FROM folded"""
+
+BALANCE_TIMELINE_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """)
+SELECT i.id_recebivel, i.tipo_evento, i.child_id, i.ord_ts,
+  coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado ELSE i.valor_negociado END, 0) AS amount,
+  coalesce(d.valor_original, 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado
+                                                     ELSE i.valor_negociado END, 0))
+    OVER (PARTITION BY i.id_recebivel ORDER BY i.src, i.ts, i.tie, i.tie2 NULLS FIRST, i.tipo_evento,
+          i.child_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS available_after
+FROM items i JOIN docs d USING (id_recebivel)
+WHERE i.tipo_evento IN ('cancelado', 'negociado')"""

@@ -74,6 +74,9 @@ CASES = [
     ("key_collision_impact", lifecycle.key_collision_impact, windows_sql.KEY_COLLISION_IMPACT_SQL, ID),
     ("refold_touched", windows.refold_touched, windows_sql.REFOLD_TOUCHED_SQL, ID),
     ("window_documents", windows.window_documents, windows_sql.WINDOW_DOCUMENTS_SQL, ["doc_id"]),
+    ("balance_timeline", windows.balance_timeline, windows_sql.BALANCE_TIMELINE_SQL,
+     ["id_recebivel", "tipo_evento", "child_id"]),
+    ("product_totals", index.product_totals, index_sql.PRODUCT_TOTALS_SQL, ["codigo_produto", "modalidade"]),
 ]
 
 
