@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,11 +51,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_parsed(spark: SparkSession, messages: DataFrame, path: str, on_error: str = "reject") -> tuple[str, str]:
+def id_bucket(buckets: int, col: str = "id_recebivel") -> Column:
+    """A stable hash bucket of the receivable id, for partitioned tables that prune to the touched ids."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def write_parsed(spark: SparkSession, messages: DataFrame, path: str, on_error: str = "reject",
+                 buckets: int | None = None) -> tuple[str, str]:
     """Parse messages once and write events and rejects side by side; returns both table paths.
 
     One pass over the JSON text feeds both tables: the rows go to ``status=event`` or ``status=reject``.
-    With ``on_error="fail"`` the run stops at the first reject instead.
+    With ``buckets``, events are also partitioned by ``bucket`` (a hash of the receivable id), so readers that
+    need a few receivables list only their folders. With ``on_error="fail"`` the run stops at the first reject.
     """
     staged = classify(messages)
     out = staged.select(
@@ -65,7 +72,11 @@ def write_parsed(spark: SparkSession, messages: DataFrame, path: str, on_error:
         F.col("_reason").alias("reason"),
         *typed_event_columns(F.col("_p")),
     )
-    write_table(out, path, ["status"])
+    if buckets:
+        out = out.withColumn("bucket", F.when(F.col("status") == "event", id_bucket(buckets)).otherwise(F.lit(-1)))
+        write_table(out.repartition("bucket"), path, ["status", "bucket"])
+    else:
+        write_table(out, path, ["status"])
     events_path, rejects_path = f"{path}/status=event", f"{path}/status=reject"
     if on_error == "fail":
         fail_on_reject(read_rejects(spark, rejects_path))
@@ -83,6 +94,14 @@ def read_events(spark: SparkSession, events_path: str) -> DataFrame:
     return df.select("msg_seq", "arrival_ts", "topic", *EVENT_FIELDS)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system that Spark itself writes with."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """The rejects table written by ``write_parsed``; empty when every message became an event."""
     try:

@@ -19,8 +19,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than that.
+
+    JSON parsing is the heaviest per-row work; a large table already arrives in many splits and is left alone,
+    while a table stored as one or two big row groups is dealt out round-robin first.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, MESSAGES)
+    """The raw topic messages, spread over the cores for parsing."""
+    return spread(spark, read_table(spark, base_dir, MESSAGES))
 
 
 def history(spark: SparkSession, base_dir: str) -> DataFrame:
