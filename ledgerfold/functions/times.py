@@ -37,10 +37,33 @@ def epoch_bounds(start: Column, end: Column, unit: str = "ms") -> tuple[Column,
 def utc_text(ts: Column, spark: SparkSession, pattern: str = STAMP_PATTERN) -> Column:
     """Render ``ts`` as UTC wall-clock text whatever the session time zone."""
     zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    shown = ts if zone in ("UTC", "Etc/UTC", "Z", "GMT") else F.to_utc_timestamp(ts, zone)
+    shown = ts if _is_utc(zone) else F.to_utc_timestamp(ts, zone)
     return F.date_format(shown, pattern)
 
 
+def _session_zone() -> str:
+    active = SparkSession.getActiveSession()
+    return active.conf.get("spark.sql.session.timeZone", "UTC") if active is not None else "UTC"
+
+
+def _is_utc(zone: str) -> bool:
+    return zone in ("UTC", "Etc/UTC", "Z", "GMT", "+00:00")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    zone = _session_zone()
+    return F.to_date(ts if _is_utc(zone) else F.to_utc_timestamp(ts, zone))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant at which the UTC hour holding ``ts`` starts, whatever the session time zone."""
+    zone = _session_zone()
+    if _is_utc(zone):
+        return F.date_trunc("hour", ts)
+    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(ts, zone)), zone)
+
+
 def stamp_text(now: Column, spark: SparkSession) -> Column:
     """The last-update stamp: ISO text in UTC ending in a literal Z."""
     return F.concat(utc_text(now, spark), F.lit("Z"))

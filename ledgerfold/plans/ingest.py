@@ -154,12 +154,18 @@ def arrival_order(messages: DataFrame, spark: SparkSession, path: str, partition
 def read_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All messages of the three topics from the earliest one, with their arrival-order rank ``seq``.
 
-    The stream form is ``sources.topics.file_messages`` (or ``kafka_messages``); this batch form replays the
-    stored topics in full, nothing parsed or dropped.
+    The stored topics are read as a file stream (``sources.topics.file_messages``; a live job passes
+    ``kafka_messages``, which subscribes from the earliest offset and tolerates lost ones) until consumed, written
+    as they come, then ranked by arrival. Nothing is parsed or dropped.
     """
     out = run_dir(spark, "read_topic_messages")
-    msgs = tables.messages(spark, base_dir).select("msg_seq", "topic", "msg_key", "value", "arrival_ts")
-    return arrival_order(msgs, spark, out).select("msg_seq", "topic", "msg_key", "value", "arrival_ts", "seq")
+    stream = topics.file_messages(spark, base_dir, glob=f"{tables.MESSAGES}.parquet", max_files_per_trigger=1)
+    query = (stream.select("msg_seq", "topic", "msg_key", "value", "arrival_ts").writeStream.format("parquet")
+             .option("path", f"{out}/consumed").option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    consumed = spark.read.parquet(f"{out}/consumed")
+    return arrival_order(consumed, spark, out).select("msg_seq", "topic", "msg_key", "value", "arrival_ts", "seq")
 
 
 def compact_history(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:

@@ -174,9 +174,14 @@ def generic_path_aggregation(spark: SparkSession, base_dir: str, id_path: str =
                              sort_path: str = "$.tipo_evento", size: str = W.DEFAULT_SIZE) -> DataFrame:
     """Key extraction, windowing, history and enrichment driven only by two paths and a window size.
 
-    Writes one document per key and window, and the generic history table of (key, sort key) pairs.
+    Writes one document per key and window, the generic history table of (key, sort key) pairs, and the
+    messages without a key at ``id_path`` as rejects.
     """
-    keyed = A.extract_keys(tables.messages(spark, base_dir), id_path, sort_path)
+    messages = tables.messages(spark, base_dir)
+    keyed = A.extract_keys(messages, id_path, sort_path)
+    out = run_dir(spark, "generic_path_aggregation")
+    rejected = messages.join(keyed.select("msg_seq"), "msg_seq", "left_anti")
+    common.write_table(rejected.select("msg_seq", "topic", "value", "arrival_ts"), f"{out}/rejects")
     entry = F.struct(F.col("arrival_ts").alias("_t"), F.col("msg_seq").alias("_s"), F.col("raw").alias("v"))
     groups = keyed.groupBy("key", F.window("arrival_ts", size).alias("_w")).agg(
         F.count(F.lit(1)).alias("event_count"), F.collect_list(entry).alias("_raw")).select(
@@ -184,7 +189,6 @@ def generic_path_aggregation(spark: SparkSession, base_dir: str, id_path: str =
         F.transform(F.array_sort("_raw"), lambda x: x["v"]).alias("current_events"))
     pairs = keyed.groupBy("key", "sort_key").agg(F.min("arrival_ts").alias("first_arrival"),
                                                  F.min_by("raw", F.struct("arrival_ts", "msg_seq")).alias("raw"))
-    out = run_dir(spark, "generic_path_aggregation")
     common.write_table(pairs, f"{out}/history")
     first_window = F.window("first_arrival", size).start
     new_pairs = spark.read.parquet(f"{out}/history").groupBy("key", first_window.alias("window_start")).agg(

@@ -296,3 +296,22 @@ def test_get_document_filter_reaches_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id_recebivel), EqualTo(id_recebivel," in plan
     assert df.count() == 1
+
+
+def test_dates_and_hours_are_utc_whatever_the_session_zone(spark):
+    from ledgerfold.functions.times import utc_date, utc_hour
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame([("2026-03-02T01:30:00Z",)], "t string").select(
+            F.to_timestamp("t").alias("ts"))
+        row = df.select(utc_date(F.col("ts")).alias("d"), F.unix_seconds(utc_hour(F.col("ts"))).alias("h")).collect()[0]
+        assert str(row["d"]) == "2026-03-02"
+        assert row["h"] == 1772413200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_reconcile_command_signals_failure(spark, data_root):
+    from ledgerfold.__main__ import main
+    assert main(["reconcile", "--tables", os.path.join(data_root, "odd")]) == 1
