@@ -145,3 +145,21 @@ def test_windows_on_close_are_emitted_once(spark, base, scratch):
     batch = sorted((r["id_recebivel"], r["window_start"], r["event_count"])
                    for r in windows.window_groups(spark, base).collect())
     assert sorted(emitted) == batch
+
+
+@pytest.mark.parametrize("rules", [StreamRules(), StreamRules.first_rules(), StreamRules.second_rules()],
+                         ids=["default", "first", "second"])
+def test_compaction_between_batches_changes_nothing(spark, base, scratch, rules):
+    write_chunks(spark, base, f"{scratch}/topic", 4)
+    plain = LifecycleStream(spark, f"{scratch}/plain", tables.history(spark, base), rules, compact_every=None)
+    run_available(plain, topics.file_messages(spark, f"{scratch}/topic", max_files_per_trigger=1),
+                  f"{scratch}/ckpt_plain")
+    compacted = LifecycleStream(spark, f"{scratch}/compacted", tables.history(spark, base), rules, compact_every=2)
+    run_available(compacted, topics.file_messages(spark, f"{scratch}/topic", max_files_per_trigger=1),
+                  f"{scratch}/ckpt_compacted")
+    log = spark.read.parquet(f"{scratch}/compacted/snapshot_log").collect()
+    assert sorted(r["upto"] for r in log) == [-1, 1, 3]
+    cols = ["valor_original", "valor_disponivel", "valor_total_cancelado", "valor_total_negociado",
+            "quantidade_eventos", "quantidade_cancelamentos", "quantidade_negociacoes", "window_start", "window_end"]
+    assert_same_docs(by_id(compacted.documents()), by_id(plain.documents()), cols)
+    assert compacted.history().count() == plain.history().count()
