@@ -182,3 +182,11 @@ def compact_history(spark: SparkSession, base_dir: str, now: dt.datetime | None
     out = run_dir(spark, "compact_history")
     common.write_table(compacted, f"{out}/history_items")
     return spark.read.parquet(f"{out}/history_items")
+
+
+def reject_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected messages per topic, reason and UTC hour of arrival, to see whether bad input comes in bursts."""
+    from ledgerfold.functions.times import utc_hour
+    _, rejects = common.parsed_messages(spark, base_dir)
+    return rejects.groupBy("topic", "reason", utc_hour(F.col("arrival_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("rejects"), F.count_distinct("value").alias("distinct_values"))

@@ -172,3 +172,8 @@ SELECT i.id_recebivel, i.tipo_evento, i.child_id, i.ord_ts,
           i.child_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS available_after
 FROM items i JOIN docs d USING (id_recebivel)
 WHERE i.tipo_evento IN ('cancelado', 'negociado')"""
+
+REJECT_TREND_SQL = "WITH " + PARSED_EVENTS_CTE.strip() + """
+SELECT topic, reason, date_trunc('hour', arrival_ts) AS hour, count(*) AS rejects,
+  count(DISTINCT value) AS distinct_values
+FROM classified_reason WHERE reason IS NOT NULL GROUP BY 1, 2, 3"""

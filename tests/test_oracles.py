@@ -77,6 +77,7 @@ CASES = [
     ("balance_timeline", windows.balance_timeline, windows_sql.BALANCE_TIMELINE_SQL,
      ["id_recebivel", "tipo_evento", "child_id"]),
     ("product_totals", index.product_totals, index_sql.PRODUCT_TOTALS_SQL, ["codigo_produto", "modalidade"]),
+    ("reject_trend", ingest.reject_trend, windows_sql.REJECT_TREND_SQL, ["topic", "reason", "hour"]),
 ]
 
 
