@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import lenient_double, lenient_int
-from ledgerfold.schemas import AMOUNT_FIELDS, CODE_FIELDS, ITEM_FIELDS, UNKNOWN_TYPE
+from ledgerfold.schemas import AMOUNT_FIELDS, CODE_FIELDS, ITEM_FIELDS
 
 # Sort-key layout of the store: the event type, then '#' and the movement id when there is one.
 SORT_KEY_SEPARATOR = "#"
@@ -126,10 +126,6 @@ def sparse_attributes(fields: list[str] | None = None) -> Column:
     return F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull() & (v != F.lit("")))
 
 
-def default_type(tipo: Column) -> Column:
-    return F.coalesce(tipo, F.lit(UNKNOWN_TYPE))
-
-
 def compact_history(current_items: DataFrame, items: DataFrame, batch_id: int, written_at: Column) -> DataFrame:
     """Store layout of the upserted items: one current item per (receivable, sort key).
 

@@ -12,9 +12,6 @@ from ledgerfold.plans import common
 from ledgerfold.session import run_dir
 from ledgerfold.sources import tables
 
-DOC_LIST_TYPES = ["cancelamentos", "negociacoes"]
-
-
 class ReconciliationFailed(Exception):
     """Raised by a reconciliation run asked to fail when any document is inconsistent."""
 
@@ -31,7 +28,10 @@ def current_documents_replace(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_documents_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The index as it stands when each write is merged in, absent fields keeping their earlier value."""
-    return D.current_merge(tables.index_writes(spark, base_dir))
+    return D.current_merge(tables.index_writes(spark, base_dir)).select(
+        "id_recebivel", "write_id", "id_pagamento", "codigo_produto", "valor_original", "data_vencimento",
+        "cancelamentos", "negociacoes", "valor_disponivel", "quantidade_eventos", "window_end", "ultima_atualizacao",
+        "written_at")
 
 
 def get_document(spark: SparkSession, base_dir: str, id: str | None = None) -> DataFrame:
@@ -40,7 +40,8 @@ def get_document(spark: SparkSession, base_dir: str, id: str | None = None) -> D
     if id is None:
         first = writes.agg(F.min("id_recebivel").alias("id")).collect()[0]["id"]
         id = first if first is not None else ""
-    return D.current_replace(writes.filter(F.col("id_recebivel") == F.lit(id)))
+    return D.current_replace(writes.filter(F.col("id_recebivel") == F.lit(id))).select(
+        "id_recebivel", "valor_original", "valor_disponivel", "quantidade_eventos", "cancelamentos", "negociacoes")
 
 
 def document_json(spark: SparkSession, base_dir: str) -> DataFrame:
