@@ -130,12 +130,13 @@ def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def arrival_order(messages: DataFrame, spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Messages with ``seq``, their rank in arrival order (arrival_ts, msg_seq) from 1, without gaps or ties.
 
-    Range-partitions by arrival order, numbers rows within each sorted partition, writes that table, then adds
-    each partition's offset from the per-partition counts (one small row per partition), so no task ever holds
-    more than its own range.
+    Range-partitions by arrival order (adaptive execution may merge neighbouring ranges, which keeps them
+    contiguous), numbers rows within each sorted partition, writes that table, then adds each partition's offset
+    from the per-partition counts (one small row per partition), so no task ever holds more than its own range.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (messages.repartitionByRange(n, "arrival_ts", "msg_seq")
+    by_range = (messages.repartitionByRange(partitions, "arrival_ts", "msg_seq") if partitions
+                else messages.repartitionByRange("arrival_ts", "msg_seq"))
+    ranged = (by_range
               .sortWithinPartitions("arrival_ts", "msg_seq")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
