@@ -246,12 +246,14 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
     ).filter(F.col("granted") > 0)
 
 
-def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
-    """Per receivable, the available balance after each cancellation or negotiation, in item order.
+_TIMELINE_ORDER = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
 
-    A statement view of the lifecycle: every movement with the balance it leaves, so a receivable's path below
-    zero can be read off directly. The running sum is chunked by time, so a hot receivable is spread out.
-    """
+
+def _timeline_chunk(chunk_seconds: int) -> Column:
+    return F.col("_o1") * F.lit(10 ** 12) + F.floor(F.unix_seconds("_o2") / F.lit(chunk_seconds))
+
+
+def _timeline(spark: SparkSession, base_dir: str, chunk_seconds: int) -> DataFrame:
     items = common.items(spark, base_dir)
     original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
     tipo = F.col("tipo_evento")
@@ -260,9 +262,58 @@ def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 36
         F.col("ord.ts").alias("_o2"), F.col("ord.tie").alias("_o3"), F.col("ord.tie2").alias("_o4"),
         F.coalesce(F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado")),
                    F.lit(0.0)).alias("amount"))
-    chunk = F.col("_o1") * F.lit(10 ** 12) + F.floor(F.unix_seconds("_o2") / F.lit(chunk_seconds))
-    order_cols = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
-    cum = chunked_running_sum(moves, "id_recebivel", order_cols, chunk, "amount", "_moved")
-    return cum.join(original, "id_recebivel", "left").select(
-        "id_recebivel", "tipo_evento", "child_id", "ord_ts", "amount",
-        (F.coalesce(F.col("_orig"), F.lit(0.0)) - F.col("_moved")).alias("available_after"))
+    cum = chunked_running_sum(moves, "id_recebivel", _TIMELINE_ORDER, _timeline_chunk(chunk_seconds), "amount",
+                              "_moved")
+    return cum.join(original, "id_recebivel", "left").withColumn(
+        "available_after", F.coalesce(F.col("_orig"), F.lit(0.0)) - F.col("_moved"))
+
+
+def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Per receivable, the available balance after each cancellation or negotiation, in item order.
+
+    A statement view of the lifecycle: every movement with the balance it leaves, so a receivable's path below
+    zero can be read off directly. The running sum is chunked by time, so a hot receivable is spread out.
+    """
+    return _timeline(spark, base_dir, chunk_seconds).select(
+        "id_recebivel", "tipo_evento", "child_id", "ord_ts", "amount", "available_after")
+
+
+def chunked_previous(df: DataFrame, key: str, order: list[str], chunk: Column, value: str, out: str) -> DataFrame:
+    """``value`` of the previous row per ``key`` in ``order`` (null for the first), robust to a hot key.
+
+    Inside a chunk it is a plain ``lag`` per (key, chunk); the first row of a chunk takes the last value of the
+    nearest earlier chunk, found on a table with one row per chunk.
+    """
+    staged = df.withColumn("_chunk", chunk)
+    last_of_chunk = staged.groupBy(key, "_chunk").agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_last"))
+    carried = last_of_chunk.select(
+        key, "_chunk", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carried"))
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order)
+    return staged.join(carried, [key, "_chunk"]).withColumn(
+        out, F.when(F.row_number().over(inside) == 1, F.col("_carried")).otherwise(F.lag(value).over(inside))
+    ).drop("_chunk", "_carried")
+
+
+def overdraft_episodes(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Per receivable, each run of movements that kept its balance below zero.
+
+    ``started_at`` is the item time of the movement that took the balance below zero, ``recovered_at`` that of
+    the first later movement leaving it at zero or above (null while still overdrawn), and ``lowest`` the lowest
+    balance in between. Built on ``balance_timeline`` with chunked running sums, so a hot receivable is spread.
+    """
+    timeline = _timeline(spark, base_dir, chunk_seconds)
+    order = _TIMELINE_ORDER
+    chunk = _timeline_chunk(chunk_seconds)
+    flagged = timeline.withColumn("_neg", (F.col("available_after") < 0).cast("int"))
+    with_prev = chunked_previous(flagged, "id_recebivel", order, chunk, "_neg", "_prev_neg")
+    starts = with_prev.withColumn(
+        "_start", ((F.col("_neg") == 1) & (F.coalesce(F.col("_prev_neg"), F.lit(0)) == 0)).cast("double"))
+    numbered = chunked_running_sum(starts, "id_recebivel", order, chunk, "_start", "_episode")
+    relevant = numbered.filter((F.col("_neg") == 1) | (F.col("_prev_neg") == 1))
+    position = F.struct(*[F.col(c) for c in order])
+    return relevant.groupBy("id_recebivel", F.col("_episode").cast("long").alias("episode")).agg(
+        F.min_by("ord_ts", F.when(F.col("_neg") == 1, position)).alias("started_at"),
+        F.min_by("ord_ts", F.when(F.col("_neg") == 0, position)).alias("recovered_at"),
+        F.min(F.when(F.col("_neg") == 1, F.col("available_after"))).alias("lowest"),
+        F.count_if(F.col("_neg") == 1).alias("movements"))

@@ -177,3 +177,34 @@ REJECT_TREND_SQL = "WITH " + PARSED_EVENTS_CTE.strip() + """
 SELECT topic, reason, date_trunc('hour', arrival_ts) AS hour, count(*) AS rejects,
   count(DISTINCT value) AS distinct_values
 FROM classified_reason WHERE reason IS NOT NULL GROUP BY 1, 2, 3"""
+
+_EPISODE_ORDER = "i.src, i.ts, i.tie, i.tie2 NULLS FIRST, i.tipo_evento, i.child_id NULLS FIRST"
+
+OVERDRAFT_EPISODES_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """),
+timeline AS (
+  SELECT i.id_recebivel, i.ord_ts, i.src, i.ts, i.tie, i.tie2, i.tipo_evento, i.child_id,
+    coalesce(d.valor_original, 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado
+                                                       ELSE i.valor_negociado END, 0))
+      OVER (PARTITION BY i.id_recebivel ORDER BY """ + _EPISODE_ORDER + """
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS available_after
+  FROM items i JOIN docs d USING (id_recebivel)
+  WHERE i.tipo_evento IN ('cancelado', 'negociado')
+),
+flagged AS (
+  SELECT i.*, i.available_after < 0 AS neg,
+    lag(i.available_after < 0) OVER (PARTITION BY i.id_recebivel ORDER BY """ + _EPISODE_ORDER + """) AS prev_neg
+  FROM timeline i
+),
+numbered AS (
+  SELECT i.*, sum(CASE WHEN i.neg AND NOT coalesce(i.prev_neg, false) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY i.id_recebivel ORDER BY """ + _EPISODE_ORDER + """
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM flagged i
+)
+SELECT id_recebivel, episode::BIGINT AS episode,
+  first(ord_ts ORDER BY src, ts, tie, tie2 NULLS FIRST, tipo_evento, child_id NULLS FIRST) FILTER (WHERE neg)
+    AS started_at,
+  first(ord_ts ORDER BY src, ts, tie, tie2 NULLS FIRST, tipo_evento, child_id NULLS FIRST) FILTER (WHERE NOT neg)
+    AS recovered_at,
+  min(available_after) FILTER (WHERE neg) AS lowest, count(*) FILTER (WHERE neg) AS movements
+FROM numbered WHERE neg OR coalesce(prev_neg, false) GROUP BY id_recebivel, episode"""

@@ -78,6 +78,8 @@ CASES = [
      ["id_recebivel", "tipo_evento", "child_id"]),
     ("product_totals", index.product_totals, index_sql.PRODUCT_TOTALS_SQL, ["codigo_produto", "modalidade"]),
     ("reject_trend", ingest.reject_trend, windows_sql.REJECT_TREND_SQL, ["topic", "reason", "hour"]),
+    ("overdraft_episodes", windows.overdraft_episodes, windows_sql.OVERDRAFT_EPISODES_SQL,
+     ["id_recebivel", "episode"]),
 ]
 
 

@@ -145,3 +145,66 @@ def test_chunked_running_sum_equals_a_plain_running_sum(spark):
     assert joined.count() == len(rows)
     assert joined.filter(F.abs(F.col("cum") - F.col("cum2")) > 1e-9).count() == 0
     assert os.environ.get("TEST_DATA_DIR") is not None
+
+
+def brute_force_episodes(events: list[dict]) -> dict:
+    """Overdraft runs per receivable, walking its movements in arrival order."""
+    docs = brute_force_fold(events)
+    items: dict = {}
+    order: dict = {}
+    for pos, ev in enumerate(events):
+        tipo = ev.get("tipo_evento") or "unknown"
+        child = ev.get("id_cancelamento") or ev.get("id_negociacao")
+        items[(ev["id_recebivel"], tipo, child)] = ev
+        order[(ev["id_recebivel"], tipo, child)] = pos
+    out: dict = {}
+    balance = {rid: (d["original"] or 0.0) for rid, d in docs.items()}
+    state: dict = {}
+    for key in sorted(items, key=lambda k: order[k]):
+        rid, tipo, _ = key
+        if tipo not in ("cancelado", "negociado"):
+            continue
+        amount = items[key].get("valor_cancelado" if tipo == "cancelado" else "valor_negociado") or 0.0
+        balance[rid] -= amount
+        runs = out.setdefault(rid, [])
+        if balance[rid] < 0:
+            if not state.get(rid):
+                runs.append({"movements": 0, "lowest": balance[rid], "recovered": False})
+                state[rid] = True
+            runs[-1]["movements"] += 1
+            runs[-1]["lowest"] = min(runs[-1]["lowest"], balance[rid])
+        elif state.get(rid):
+            runs[-1]["recovered"] = True
+            state[rid] = False
+    return {rid: runs for rid, runs in out.items() if runs}
+
+
+@SETTINGS
+@given(events=histories())
+def test_overdraft_episodes_equal_a_walk_through_the_movements(spark, events):
+    import tempfile
+    base = write_base(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), message_rows(events))
+    got: dict = {}
+    for r in windows.overdraft_episodes(spark, base).orderBy("id_recebivel", "episode").collect():
+        got.setdefault(r["id_recebivel"], []).append(
+            {"movements": r["movements"], "lowest": r["lowest"], "recovered": r["recovered_at"] is not None})
+    want = brute_force_episodes(events)
+    assert got.keys() == want.keys()
+    for rid in want:
+        assert len(got[rid]) == len(want[rid])
+        for g, w in zip(got[rid], want[rid]):
+            assert g["movements"] == w["movements"] and g["recovered"] == w["recovered"]
+            assert g["lowest"] == pytest.approx(w["lowest"], abs=1e-6)
+
+
+def test_chunked_previous_crosses_chunk_boundaries(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from ledgerfold.plans.windows import chunked_previous
+    rows = [("hot", i, i * 3) for i in range(0, 600, 2)] + [("cold", 1, 7)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = chunked_previous(df, "k", ["t"], F.floor(F.col("t") / 50), "v", "prev")
+    plain = df.withColumn("prev2", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
+    joined = got.join(plain, ["k", "t"])
+    assert joined.count() == len(rows)
+    assert joined.filter(~F.col("prev").eqNullSafe(F.col("prev2"))).count() == 0
