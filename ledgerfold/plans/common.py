@@ -43,6 +43,17 @@ def items(spark: SparkSession, base_dir: str, key: str = "full", before: dt.date
     return H.upsert_history(current, events, key=key)
 
 
+def stored_items(spark: SparkSession, base_dir: str, job: str, key: str = "full") -> DataFrame:
+    """Upserted items written once to the job's folder and read back, for jobs that use them more than once.
+
+    Writing cuts the lineage, so later self-joins and running sums do not parse the messages again.
+    """
+    from ledgerfold.session import run_dir
+    path = f"{run_dir(spark, job)}/items"
+    write_table(items(spark, base_dir, key=key), path)
+    return spark.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table in overwrite mode, so that re-running the same step rewrites the same output."""
     writer = df.write.mode("overwrite")

@@ -227,7 +227,7 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
     Cancellations and negotiations draw on one balance; requests on a receivable without a positive original,
     or after it is exhausted, get no grant.
     """
-    items = common.items(spark, base_dir)
+    items = common.stored_items(spark, base_dir, "allocate_capped")
     original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
     tipo = F.col("tipo_evento")
     amount = F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado"))
@@ -253,8 +253,8 @@ def _timeline_chunk(chunk_seconds: int) -> Column:
     return F.col("_o1") * F.lit(10 ** 12) + F.floor(F.unix_seconds("_o2") / F.lit(chunk_seconds))
 
 
-def _timeline(spark: SparkSession, base_dir: str, chunk_seconds: int) -> DataFrame:
-    items = common.items(spark, base_dir)
+def _timeline(spark: SparkSession, base_dir: str, chunk_seconds: int, job: str = "balance_timeline") -> DataFrame:
+    items = common.stored_items(spark, base_dir, job)
     original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
     tipo = F.col("tipo_evento")
     moves = items.filter(tipo.isin("cancelado", "negociado")).select(
@@ -302,7 +302,9 @@ def overdraft_episodes(spark: SparkSession, base_dir: str, chunk_seconds: int =
     the first later movement leaving it at zero or above (null while still overdrawn), and ``lowest`` the lowest
     balance in between. Built on ``balance_timeline`` with chunked running sums, so a hot receivable is spread.
     """
-    timeline = _timeline(spark, base_dir, chunk_seconds)
+    path = f"{run_dir(spark, 'overdraft_episodes')}/timeline"
+    common.write_table(_timeline(spark, base_dir, chunk_seconds, "overdraft_episodes"), path)
+    timeline = spark.read.parquet(path)
     order = _TIMELINE_ORDER
     chunk = _timeline_chunk(chunk_seconds)
     flagged = timeline.withColumn("_neg", (F.col("available_after") < 0).cast("int"))
