@@ -54,6 +54,13 @@ def stored_items(spark: SparkSession, base_dir: str, job: str, key: str = "full"
     return spark.read.parquet(path)
 
 
+def parsed_once(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """The parsed events, written once to the job's folder (with their rejects beside them) and read back."""
+    from ledgerfold.session import run_dir
+    events_path, _ = write_parsed(spark, tables.messages(spark, base_dir), f"{run_dir(spark, job)}/messages")
+    return read_events(spark, events_path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table in overwrite mode, so that re-running the same step rewrites the same output."""
     writer = df.write.mode("overwrite")

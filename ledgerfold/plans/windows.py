@@ -56,7 +56,7 @@ def window_documents(spark: SparkSession, base_dir: str, window_ms: int = DEFAUL
 
     Writes the per-window document table and returns it.
     """
-    events, _ = common.parsed_messages(spark, base_dir)
+    events = common.parsed_once(spark, base_dir, "window_documents")
     states = W.states_at_window_end(common.current_history(spark, base_dir), events, window_ms)
     docs = states.select(
         F.concat_ws("_", F.col("id_recebivel"), F.col("window_end_ms").cast("string")).alias("doc_id"),
@@ -78,7 +78,7 @@ def refold(spark: SparkSession, base_dir: str, from_ts: dt.datetime, to_ts: dt.d
 
     The batch's distinct ids prune history and earlier messages with a semi join before anything is folded.
     """
-    events, _ = common.parsed_messages(spark, base_dir)
+    events = common.parsed_once(spark, base_dir, "refold_touched")
     upto = events.filter(F.col("arrival_ts") < F.lit(to_ts))
     touched = upto.filter(F.col("arrival_ts") >= F.lit(from_ts)).select("id_recebivel").distinct()
     current = common.current_history(spark, base_dir).join(touched, "id_recebivel", "left_semi")
@@ -130,7 +130,7 @@ def attach_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The output holds every item for every window, so its size is windows times items per receivable.
     """
-    events, _ = common.parsed_messages(spark, base_dir)
+    events = common.parsed_once(spark, base_dir, "attach_history")
     groups = W.window_counts(events)
     versions = item_versions(common.current_history(spark, base_dir), events)
     pairs = history_as_of_windows(groups, versions)
@@ -178,8 +178,9 @@ def generic_path_aggregation(spark: SparkSession, base_dir: str, id_path: str =
     messages without a key at ``id_path`` as rejects.
     """
     messages = tables.messages(spark, base_dir)
-    keyed = A.extract_keys(messages, id_path, sort_path)
     out = run_dir(spark, "generic_path_aggregation")
+    common.write_table(A.extract_keys(messages, id_path, sort_path), f"{out}/keyed")
+    keyed = spark.read.parquet(f"{out}/keyed")
     rejected = messages.join(keyed.select("msg_seq"), "msg_seq", "left_anti")
     common.write_table(rejected.select("msg_seq", "topic", "value", "arrival_ts"), f"{out}/rejects")
     entry = F.struct(F.col("arrival_ts").alias("_t"), F.col("msg_seq").alias("_s"), F.col("raw").alias("v"))
