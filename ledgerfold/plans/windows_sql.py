@@ -208,3 +208,53 @@ SELECT id_recebivel, episode::BIGINT AS episode,
     AS recovered_at,
   min(available_after) FILTER (WHERE neg) AS lowest, count(*) FILTER (WHERE neg) AS movements
 FROM numbered WHERE neg OR coalesce(prev_neg, false) GROUP BY id_recebivel, episode"""
+
+ATTACH_HISTORY_SQL = upserted_items_cte("full") + """,
+windows AS (
+  SELECT id_recebivel, (floor(epoch_ms(arrival_ts) / 15000) * 15000)::BIGINT AS ws, count(*) AS event_count
+  FROM events GROUP BY 1, 2
+),
+as_of AS (
+  SELECT w.ws, i.* FROM windows w JOIN inputs i ON i.id_recebivel = w.id_recebivel
+  AND (i.msg_seq IS NULL OR epoch_us(i.ord_ts) < (w.ws + 15000) * 1000)
+),
+as_of_items AS (
+  SELECT * FROM (
+    SELECT *, coalesce(id_cancelamento, id_negociacao) AS child_id,
+      row_number() OVER (PARTITION BY id_recebivel, ws, tipo_evento, coalesce(id_cancelamento, id_negociacao)
+                         ORDER BY src DESC, ts DESC, tie DESC, tie2 DESC) AS rn
+    FROM as_of) WHERE rn = 1
+),
+lists AS (
+  SELECT id_recebivel, ws, list({'tipo_evento': tipo_evento, 'child_id': child_id, 'id_pagamento': id_pagamento,
+                                 'valor_original': valor_original, 'valor_cancelado': valor_cancelado,
+                                 'valor_negociado': valor_negociado}
+                                ORDER BY tipo_evento NULLS FIRST, child_id NULLS FIRST, id_pagamento NULLS FIRST,
+                                         valor_original NULLS FIRST, valor_cancelado NULLS FIRST,
+                                         valor_negociado NULLS FIRST) AS history
+  FROM as_of_items GROUP BY 1, 2
+)
+SELECT w.id_recebivel, to_timestamp(w.ws / 1000) AS window_start, to_timestamp((w.ws + 15000) / 1000) AS window_end,
+  w.event_count, len(l.history)::INTEGER AS history_size, l.history
+FROM windows w JOIN lists l USING (id_recebivel, ws)"""
+
+GENERIC_PATH_AGGREGATION_SQL = """
+WITH keyed AS (
+  SELECT msg_seq, arrival_ts, value, value::JSON ->> 'id_recebivel' AS key, value::JSON ->> 'tipo_evento' AS sort_key
+  FROM topic_messages
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND trim(value) LIKE '{%}'
+),
+rows AS (SELECT *, (floor(epoch_ms(arrival_ts) / 15000) * 15000)::BIGINT AS ws FROM keyed WHERE key IS NOT NULL),
+groups AS (
+  SELECT key, ws, count(*) AS event_count, list(value ORDER BY arrival_ts, msg_seq) AS current_events
+  FROM rows GROUP BY 1, 2
+),
+stored AS (
+  SELECT g.key, g.ws, count(DISTINCT coalesce(r.sort_key, chr(0) || 'null')) AS stored_items
+  FROM groups g JOIN rows r ON r.key = g.key AND epoch_us(r.arrival_ts) < (g.ws + 15000) * 1000
+  GROUP BY 1, 2
+)
+SELECT g.key || '_' || (g.ws + 15000)::VARCHAR AS doc_id, g.key, to_timestamp(g.ws / 1000) AS window_start,
+  to_timestamp((g.ws + 15000) / 1000) AS window_end, g.event_count, g.current_events, s.stored_items,
+  g.event_count + s.stored_items AS total_event_count
+FROM groups g JOIN stored s USING (key, ws)"""

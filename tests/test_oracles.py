@@ -80,6 +80,9 @@ CASES = [
     ("reject_trend", ingest.reject_trend, windows_sql.REJECT_TREND_SQL, ["topic", "reason", "hour"]),
     ("overdraft_episodes", windows.overdraft_episodes, windows_sql.OVERDRAFT_EPISODES_SQL,
      ["id_recebivel", "episode"]),
+    ("attach_history", windows.attach_history, windows_sql.ATTACH_HISTORY_SQL, ["id_recebivel", "window_start"]),
+    ("generic_path_aggregation", windows.generic_path_aggregation, windows_sql.GENERIC_PATH_AGGREGATION_SQL,
+     ["doc_id"]),
 ]
 
 
