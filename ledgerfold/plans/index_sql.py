@@ -176,3 +176,26 @@ SELECT codigo_produto, modalidade, count(*) AS documents, coalesce(sum(valor_ori
   coalesce(sum(valor_disponivel), 0) AS sum_available, count(*) FILTER (WHERE valor_disponivel < 0) AS overdrawn,
   avg(quantidade_eventos) AS mean_events
 FROM docs GROUP BY codigo_produto, modalidade"""
+
+GET_DOCUMENT_SQL = _WITH_DOCS + """
+SELECT id_recebivel, valor_original, valor_disponivel, quantidade_eventos, cancelamentos, negociacoes
+FROM docs WHERE id_recebivel = (SELECT min(id_recebivel) FROM index_docs)"""
+
+RECONCILE_SELECTED_IDS_SQL = RECONCILE_INDEX_SQL.replace(
+    "\nSELECT id_recebivel, document_exists, history_events, CASE WHEN len(errors) = 0 THEN 'OK' ELSE 'ERROR' END AS status,",
+    """,
+picked AS (SELECT id_recebivel FROM docs ORDER BY id_recebivel LIMIT 50)
+SELECT id_recebivel, document_exists, history_events, CASE WHEN len(errors) = 0 THEN 'OK' ELSE 'ERROR' END AS status,"""
+) .replace("FROM results", "FROM results WHERE id_recebivel IN (SELECT id_recebivel FROM picked)")
+
+RECONCILE_SUMMARY_SQL = RECONCILE_INDEX_SQL.replace(
+    "\nSELECT id_recebivel, document_exists, history_events, CASE WHEN len(errors) = 0 THEN 'OK' ELSE 'ERROR' END AS status,",
+    """,
+final AS (
+SELECT id_recebivel, document_exists, history_events, CASE WHEN len(errors) = 0 THEN 'OK' ELSE 'ERROR' END AS status,"""
+).replace("FROM results", "FROM results),\nper AS (SELECT e, count(*) AS n FROM (SELECT unnest(errors) AS e FROM final) GROUP BY e)") + """
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'OK') AS ok, count(*) FILTER (WHERE status = 'ERROR') AS errors,
+  CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE status = 'ERROR'))::DOUBLE / count(*) END AS error_rate,
+  count(*) FILTER (WHERE status = 'ERROR') = 0 AS passed,
+  (SELECT coalesce(map_from_entries(list((e, n))), MAP {}) FROM per) AS per_check
+FROM final"""

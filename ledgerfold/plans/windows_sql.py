@@ -258,3 +258,44 @@ SELECT g.key || '_' || (g.ws + 15000)::VARCHAR AS doc_id, g.key, to_timestamp(g.
   to_timestamp((g.ws + 15000) / 1000) AS window_end, g.event_count, g.current_events, s.stored_items,
   g.event_count + s.stored_items AS total_event_count
 FROM groups g JOIN stored s USING (key, ws)"""
+
+# Streams: their final results restated as batch folds over every message.
+_WITH_MESSAGES_ONLY = " WHERE id_recebivel IN (SELECT id_recebivel FROM events)"
+
+LIFECYCLE_STREAM_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """)
+SELECT id_recebivel, id_pagamento, valor_original, cancelamentos, negociacoes, valor_disponivel,
+  valor_total_cancelado, valor_total_negociado, quantidade_eventos, quantidade_cancelamentos, quantidade_negociacoes,
+  window_start, window_end FROM docs""" + _WITH_MESSAGES_ONLY
+
+LIFECYCLE_RESTART_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """)
+SELECT id_recebivel, valor_disponivel, valor_total_cancelado, valor_total_negociado, quantidade_eventos,
+  quantidade_cancelamentos, quantidade_negociacoes, window_start, window_end FROM docs""" + _WITH_MESSAGES_ONLY
+
+_BY_TYPE_WITH_WINDOW_COUNT = upserted_items_cte("type") + ", docs AS (" + FOLD_SELECT + """),
+arrivals AS (
+  SELECT id_recebivel, (floor(epoch_ms(arrival_ts) / 15000) * 15000)::BIGINT AS w, count(*) AS n
+  FROM events GROUP BY 1, 2
+),
+counted AS (
+  SELECT d.* REPLACE (a.n::INTEGER AS quantidade_eventos)
+  FROM docs d JOIN arrivals a ON a.id_recebivel = d.id_recebivel AND a.w = d.window_start
+)"""
+
+LIFECYCLE_STREAM_BY_TYPE_SQL = _BY_TYPE_WITH_WINDOW_COUNT + """
+SELECT id_recebivel, id_pagamento, valor_original, valor_disponivel, valor_total_cancelado, valor_total_negociado,
+  quantidade_eventos, quantidade_cancelamentos, quantidade_negociacoes, window_start, window_end FROM counted"""
+
+LIFECYCLE_STREAM_MERGE_DEFAULTS_SQL = _BY_TYPE_WITH_WINDOW_COUNT + """
+SELECT id_recebivel, coalesce(id_pagamento, '') AS id_pagamento, coalesce(valor_original, 0.0) AS valor_original,
+  coalesce(data_vencimento, '') AS data_vencimento, valor_disponivel, quantidade_eventos, quantidade_cancelamentos,
+  quantidade_negociacoes, (window_start // 1000)::BIGINT AS window_start, (window_end // 1000)::BIGINT AS window_end
+FROM counted"""
+
+WINDOW_COUNTS_SQL = _WITH_EVENTS + f""",
+g AS (SELECT *, {_bucket('arrival_ts', 15)} AS window_start FROM events)
+SELECT id_recebivel, window_start, window_start + INTERVAL 15 SECOND AS window_end, count(*) AS event_count
+FROM g GROUP BY id_recebivel, window_start"""
+
+READ_TOPIC_MESSAGES_SQL = """
+SELECT msg_seq, topic, msg_key, value, arrival_ts, row_number() OVER (ORDER BY arrival_ts, msg_seq) AS seq
+FROM topic_messages"""

@@ -9,6 +9,7 @@ import pytest
 import oracle
 from ledgerfold.plans import index, index_sql, ingest, lifecycle, lifecycle_sql, windows, windows_sql
 from ledgerfold.plans.common import parsed_messages
+from ledgerfold.streaming import jobs as streams
 
 ID = ["id_recebivel"]
 
@@ -83,6 +84,16 @@ CASES = [
     ("attach_history", windows.attach_history, windows_sql.ATTACH_HISTORY_SQL, ["id_recebivel", "window_start"]),
     ("generic_path_aggregation", windows.generic_path_aggregation, windows_sql.GENERIC_PATH_AGGREGATION_SQL,
      ["doc_id"]),
+    ("lifecycle_stream", streams.lifecycle_stream, windows_sql.LIFECYCLE_STREAM_SQL, ID),
+    ("lifecycle_stream_by_type", streams.lifecycle_stream_by_type, windows_sql.LIFECYCLE_STREAM_BY_TYPE_SQL, ID),
+    ("lifecycle_stream_merge_defaults", streams.lifecycle_stream_merge_defaults,
+     windows_sql.LIFECYCLE_STREAM_MERGE_DEFAULTS_SQL, ID),
+    ("window_stream_updates", streams.window_stream_updates, windows_sql.WINDOW_COUNTS_SQL,
+     ["id_recebivel", "window_start"]),
+    ("read_topic_messages", ingest.read_topic_messages, windows_sql.READ_TOPIC_MESSAGES_SQL, ["msg_seq"]),
+    ("get_document", index.get_document, index_sql.GET_DOCUMENT_SQL, ID),
+    ("reconcile_selected_ids", index.reconcile_selected_ids, index_sql.RECONCILE_SELECTED_IDS_SQL, ID),
+    ("reconcile_summary", index.reconcile_summary, index_sql.RECONCILE_SUMMARY_SQL, []),
 ]
 
 
