@@ -199,3 +199,54 @@ SELECT count(*) AS total, count(*) FILTER (WHERE status = 'OK') AS ok, count(*)
   count(*) FILTER (WHERE status = 'ERROR') = 0 AS passed,
   (SELECT coalesce(map_from_entries(list((e, n))), MAP {}) FROM per) AS per_check
 FROM final"""
+
+_DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_RFC3339_RE = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3}|\.[0-9]{6})?"
+               r"(Z|[+-][0-9]{2}:[0-9]{2})")
+
+
+def _date(col: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL AND {col} <> '' AND regexp_full_match({col}, '{_DATE_RE}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+def _bad_date(col: str) -> str:
+    return f"({col} IS NOT NULL AND {col} <> '' AND ({_date(col)}) IS NULL)"
+
+
+def _ts(col: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL AND {col} <> '' AND regexp_full_match({col}, '{_RFC3339_RE}') "
+            f"THEN TRY_CAST({col} AS TIMESTAMPTZ) END")
+
+
+def _ms(col: str) -> str:
+    return f"CASE WHEN {col} < 100000000000 THEN {col} * 1000 ELSE {col} END"
+
+
+_CONFORMED = _WITH_DOCS + f""",
+typed AS (
+  SELECT *,
+    list_sort(list_filter([
+      CASE WHEN len(list_filter(coalesce(cancelamentos, []), lambda x: {_bad_date('x.data_cancelamento')})) > 0
+           THEN 'data_cancelamento' END,
+      CASE WHEN len(list_filter(coalesce(negociacoes, []), lambda x: {_bad_date('x.data_negociacao')})) > 0
+           THEN 'data_negociacao' END,
+      CASE WHEN {_bad_date('data_vencimento')} THEN 'data_vencimento' END,
+      CASE WHEN timestamp IS NOT NULL AND timestamp <> '' AND ({_ts('timestamp')}) IS NULL THEN 'timestamp' END
+    ], lambda f: f IS NOT NULL)) AS fields
+  FROM docs
+)"""
+
+CONFORM_DOCUMENTS_SQL = _CONFORMED + f"""
+SELECT id_recebivel, {_date('data_vencimento')} AS data_vencimento, {_ts('timestamp')} AS timestamp,
+  list_transform(cancelamentos, lambda x: {{'id_cancelamento': x.id_cancelamento,
+    'data_cancelamento': {_date('x.data_cancelamento')}, 'valor_cancelado': x.valor_cancelado,
+    'motivo': x.motivo}}) AS cancelamentos,
+  list_transform(negociacoes, lambda x: {{'id_negociacao': x.id_negociacao,
+    'data_negociacao': {_date('x.data_negociacao')}, 'valor_negociado': x.valor_negociado}}) AS negociacoes,
+  make_timestamp(({_ms('window_start')}) * 1000) AS window_start,
+  make_timestamp(({_ms('window_end')}) * 1000) AS window_end, valor_disponivel
+FROM typed WHERE len(fields) = 0"""
+
+CONFORM_REJECTS_SQL = _CONFORMED + """
+SELECT id_recebivel, fields FROM typed WHERE len(fields) > 0"""

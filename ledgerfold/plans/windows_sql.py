@@ -299,3 +299,28 @@ FROM g GROUP BY id_recebivel, window_start"""
 READ_TOPIC_MESSAGES_SQL = """
 SELECT msg_seq, topic, msg_key, value, arrival_ts, row_number() OVER (ORDER BY arrival_ts, msg_seq) AS seq
 FROM topic_messages"""
+
+INDEX_DRIFT_SQL = upserted_items_cte("full") + ", fresh AS (" + FOLD_SELECT + """),
+docs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_recebivel ORDER BY written_at DESC, write_id DESC) AS rn
+    FROM index_docs) WHERE rn = 1
+),
+both_sides AS (
+  SELECT coalesce(d.id_recebivel, f.id_recebivel) AS id_recebivel, d.id_recebivel IS NOT NULL AS has_doc,
+    f.id_recebivel IS NOT NULL AS has_fold,
+    d.valor_disponivel AS index_available, f.valor_disponivel AS fresh_available,
+    d.quantidade_eventos AS index_events, f.quantidade_eventos AS fresh_events,
+    abs(coalesce(d.valor_original, 0) - coalesce(f.valor_original, 0)) > 0.01
+      OR abs(coalesce(d.valor_disponivel, 0) - coalesce(f.valor_disponivel, 0)) > 0.01
+      OR abs(coalesce(d.valor_total_cancelado, 0) - coalesce(f.valor_total_cancelado, 0)) > 0.01
+      OR abs(coalesce(d.valor_total_negociado, 0) - coalesce(f.valor_total_negociado, 0)) > 0.01
+      OR d.quantidade_eventos IS DISTINCT FROM f.quantidade_eventos
+      OR d.quantidade_cancelamentos IS DISTINCT FROM f.quantidade_cancelamentos
+      OR d.quantidade_negociacoes IS DISTINCT FROM f.quantidade_negociacoes AS differs
+  FROM docs d FULL OUTER JOIN fresh f ON d.id_recebivel = f.id_recebivel
+)
+SELECT id_recebivel,
+  CASE WHEN NOT has_doc THEN 'missing_document' WHEN NOT has_fold THEN 'missing_fold' ELSE 'differs' END AS kind,
+  index_available, fresh_available, index_events, fresh_events
+FROM both_sides WHERE NOT has_doc OR NOT has_fold OR differs"""

@@ -315,3 +315,35 @@ def test_dates_and_hours_are_utc_whatever_the_session_zone(spark):
 def test_reconcile_command_signals_failure(spark, data_root):
     from ledgerfold.__main__ import main
     assert main(["reconcile", "--tables", os.path.join(data_root, "odd")]) == 1
+
+
+def test_conform_rejects_unreadable_dates_and_times(spark, scratch):
+    import datetime as dt
+    import oracle
+    from ledgerfold.plans import index_sql
+    schema = ("write_id bigint, id_recebivel string, data_vencimento string, timestamp string, "
+              "cancelamentos array<struct<id_cancelamento:string,data_cancelamento:string,valor_cancelado:double,"
+              "motivo:string>>, negociacoes array<struct<id_negociacao:string,data_negociacao:string,"
+              "valor_negociado:double>>, valor_disponivel double, window_start bigint, window_end bigint, "
+              "written_at timestamp")
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up documents: one clean, and one fault of each kind the index would refuse.
+    rows = [(1, "good", "2026-05-01", "2026-03-02T00:00:00-03:00", [("c1", "2026-03-02", 1.0, "m")], [], 9.0,
+             1772409600, 1772409615, at),
+            (2, "bad_due", "2026-13-40", "", [], [], 1.0, 1772409600000, 1772409615000, at),
+            (3, "bad_time", None, "yesterday", [], [("n1", "02/03/2026", 1.0)], 1.0, None, None, at),
+            (4, "bad_list", "", None, [("c1", "2026-3-2", 1.0, None)], None, 1.0, None, None, at)]
+    docs = spark.createDataFrame(rows, schema)
+    base = write_base(spark, os.path.join(scratch, "base"), index=docs)
+    rejects = {r["id_recebivel"]: r["fields"] for r in index.conform_rejects(spark, base).collect()}
+    assert rejects == {"bad_due": ["data_vencimento"], "bad_time": ["data_negociacao", "timestamp"],
+                       "bad_list": ["data_cancelamento"]}
+    accepted = index.conform_documents(spark, base).collect()
+    assert [r["id_recebivel"] for r in accepted] == ["good"]
+    good = accepted[0]
+    assert str(good["data_vencimento"]) == "2026-05-01"
+    assert good["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() == 1772409600
+    assert not oracle.compare(index.conform_rejects(spark, base), index_sql.CONFORM_REJECTS_SQL, base,
+                              ["id_recebivel"])
+    assert not oracle.compare(index.conform_documents(spark, base), index_sql.CONFORM_DOCUMENTS_SQL, base,
+                              ["id_recebivel"])

@@ -94,6 +94,9 @@ CASES = [
     ("get_document", index.get_document, index_sql.GET_DOCUMENT_SQL, ID),
     ("reconcile_selected_ids", index.reconcile_selected_ids, index_sql.RECONCILE_SELECTED_IDS_SQL, ID),
     ("reconcile_summary", index.reconcile_summary, index_sql.RECONCILE_SUMMARY_SQL, []),
+    ("conform_documents", index.conform_documents, index_sql.CONFORM_DOCUMENTS_SQL, ID),
+    ("conform_rejects", index.conform_rejects, index_sql.CONFORM_REJECTS_SQL, ID),
+    ("index_drift", index.index_drift, windows_sql.INDEX_DRIFT_SQL, ID),
 ]
 
 
