@@ -149,7 +149,10 @@ def enrich_generic(spark: SparkSession, base_dir: str) -> DataFrame:
     ``total_event_count`` adds the window's count and the stored items by definition, so events of the window
     that are already stored count twice.
     """
-    events, _ = common.parsed_messages(spark, base_dir, keep=["value"])
+    parsed, _ = common.parsed_messages(spark, base_dir, keep=["value"])
+    path = f"{run_dir(spark, 'enrich_generic')}/events"
+    common.write_table(parsed, path)
+    events = spark.read.parquet(path)
     entry = F.struct(F.col("arrival_ts").alias("_t"), F.col("msg_seq").alias("_s"), F.col("value").alias("v"))
     groups = events.groupBy("id_recebivel", F.window("arrival_ts", W.DEFAULT_SIZE).alias("_w")).agg(
         F.count(F.lit(1)).alias("event_count"), F.collect_list(entry).alias("_raw")).select(
