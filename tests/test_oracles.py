@@ -171,3 +171,17 @@ def test_publish_routes_by_exact_type(spark, data_root):
         assert r["key"] == ev["id_recebivel"]
         body = json.loads(r["value"])
         assert body == {k: v for k, v in ev.asDict().items() if v is not None and k not in ("msg_seq", "arrival_ts")}
+
+
+def test_generic_enrichment_agrees_with_attached_history(spark, data_root):
+    from pyspark.sql import functions as F
+    base = os.path.join(data_root, "odd")
+    enriched = windows.enrich_generic(spark, base)
+    attached = windows.attach_history(spark, base).select("id_recebivel", "window_start", "history_size")
+    joined = enriched.join(attached, ["id_recebivel", "window_start"])
+    assert joined.count() == enriched.count() == attached.count()
+    assert joined.filter((F.size("historical") != F.col("history_size"))
+                         | (F.col("total_event_count") != F.col("event_count") + F.size("historical"))
+                         | (F.size("current_events") != F.col("event_count"))).count() == 0
+    keys = enriched.select(F.explode("historical").alias("m")).select(F.col("m")["sort_key"].alias("k"))
+    assert keys.filter(F.col("k").isNull()).count() == 0
