@@ -103,8 +103,9 @@ def item_versions(current_items: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of every history item with the arrival interval in which it is the current one.
 
     A version is current from its own arrival (stored items: always) until the next input of the same item.
+    Only the last input of an item in each arrival window is kept, since states are read at window ends.
     """
-    inputs = W.ordered_inputs(current_items, events)
+    inputs = W.last_per_item_window(W.ordered_inputs(current_items, events))
     by_item = Window.partitionBy("id_recebivel", "tipo_evento", "child_id").orderBy("ord")
     nxt = F.lead("ord").over(by_item)
     return inputs.select(
