@@ -347,3 +347,21 @@ def test_conform_rejects_unreadable_dates_and_times(spark, scratch):
                               ["id_recebivel"])
     assert not oracle.compare(index.conform_documents(spark, base), index_sql.CONFORM_DOCUMENTS_SQL, base,
                               ["id_recebivel"])
+
+
+def test_window_documents_follow_changing_openings(spark, scratch):
+    import oracle
+    from ledgerfold.plans import windows_sql
+    # Made-up receivable: a stored opening without amount, then openings re-sent across windows with new amounts,
+    # a second opening item (carrying a movement id) and movements in between.
+    events = [(opening("r1", None), 1), (cancellation("r1", "c1", 5.0), 2), (opening("r1", 100.0), 20),
+              (opening("r1", 100.0), 21), (opening("r1", 90.0, id_negociacao="x"), 40),
+              (negotiation("r1", "n1", 10.0), 41), (opening("r1", None), 60), (cancellation("r1", "c1", 7.0), 61)]
+    history = [history_item("r1", "agendado", "agendado", {"id_pagamento": "p"})]
+    base = write_base(spark, os.path.join(scratch, "base"), message_rows(events), history)
+    got = windows.window_documents(spark, base)
+    assert got.count() == 4
+    assert not oracle.compare(got, windows_sql.WINDOW_DOCUMENTS_SQL, base, ["doc_id"])
+    by_end = {r["window_end"]: r for r in got.collect()}
+    values = [by_end[k]["valor_original"] for k in sorted(by_end)]
+    assert values == [None, 100.0, 100.0, 90.0]
