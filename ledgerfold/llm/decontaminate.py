@@ -9,11 +9,13 @@ the share of the item's distinct shingles that the document holds is computed ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,16 @@ def find_items(texts: pa.Array, parts: list[Partition], percent: int) -> list[li
     return [sorted(row, key=lambda m: m["item_id"]) for row in found]
 
 
+def _search(shared: Broadcast, percent: int) -> Callable[[Column], Column]:
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("n_shingles", pa.int32()), ("n_found", pa.int32())]))
+
+    @F.arrow_udf(MATCHES)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(find_items(texts, shared.value, percent), kind)
+
+    return search
+
+
 def matches_of(spark: SparkSession, text: Column, benchmark: DataFrame, percent: int = 80, words: int = 5,
                id_col: str = "item_id", text_col: str = "text", block: int = 20_000) -> Column:
     """The benchmark items that each text holds, as an array of (``item_id``, ``n_shingles``, ``n_found``).
@@ -123,11 +135,5 @@ def matches_of(spark: SparkSession, text: Column, benchmark: DataFrame, percent:
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         shared = spark.sparkContext.broadcast(partitions([(r["id"], r["text"]) for r in rows], words))
-
-        @F.arrow_udf(MATCHES)
-        def search(texts: pa.Array, shared=shared) -> pa.Array:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("n_shingles", pa.int32()), ("n_found", pa.int32())]))
-            return pa.array(find_items(texts, shared.value, percent), kind)
-
-        found.append(search(text))
+        found.append(_search(shared, percent)(text))
     return found[0] if blocks == 1 else F.concat(*found)
