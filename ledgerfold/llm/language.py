@@ -37,7 +37,7 @@ class LanguageModel:
 
     def emissions(self, words: list[bytes]) -> np.ndarray:
         ids, starts = _FEATURES.ids(words)
-        return np.add.reduceat(self.weights[ids].sum(1), starts)
+        return np.add.reduceat(sum(self.weights[column] for column in ids.T), starts)
 
 
 def messages(emissions: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +112,11 @@ def fit(texts: list[str], languages: list[str], window: int = 16, rounds: int =
     inner = np.arange(len(chain) - 1) % window != window - 1
     observed = truth[:-1][inner].T @ truth[1:][inner]
     for _ in range(rounds):
-        emissions = np.add.reduceat(weights[ids].sum(1), begin)[chain]
+        emissions = np.add.reduceat(sum(weights[column] for column in ids.T), begin)[chain]
         ahead, back = messages(emissions, starts, change)
         found = ahead * back
         found /= found.sum(1, keepdims=True)
-        by_word = np.stack([np.bincount(chain, d, len(words)) for d in (truth - found).T], 1)
+        by_word = np.stack([np.bincount(chain, d, len(words)) for d in (truth - found).T], 1).astype(np.float32)
         spread = np.repeat(by_word, lengths, 0)
         grad = np.stack([sum(np.bincount(column, d, _FEATURES.buckets + 1) for column in ids.T) for d in spread.T], 1)
         grad[-1] = 0
@@ -170,7 +170,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
 
 def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-                       per_language: int = 1000, max_chars: int = 20_000) -> LanguageModel:
+                       per_language: int = 800, max_chars: int = 20_000) -> LanguageModel:
     """Fit on about ``per_language`` labelled documents of each language; no labelled row gives an empty model."""
     texts, names = labelled_texts(docs, docs.filter(F.col(text_col).isNotNull()), lang_col, per_language, max_chars,
                                   id_col, text_col)

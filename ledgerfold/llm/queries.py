@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, decontaminate, jaccard_join, language, toxicity
+from ledgerfold.llm import (
+    bpe,
+    decontaminate,
+    jaccard_join,
+    language,
+    licenses,
+    sharding,
+    token_files,
+    toxicity,
+    vector_links,
+)
+from ledgerfold.session import run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +72,43 @@ def word_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document: exact places of the four common phrases, and labels that allow edits."""
+    base = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    found = table(spark, folder, "documents").select("doc_id", licenses.license_spans(F.col("text")).alias("f"))
+    exact = F.filter("f.spans", lambda s: (s["edits"] == 0) & s["notice"].isin(*base))
+    starts = F.transform(exact, lambda s: s["first_word"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    # The score is how much of its wording the best-preserved notice kept.
+    kept = F.transform("f.spans", lambda s: 1 - s["edits"] / F.length(s["notice"]))
+    return found.select(
+        "doc_id", "f.n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(exact).alias("base_labels"),
+        labels(F.col("f.spans")).alias("labels"), F.coalesce(F.array_max(kept), F.lit(0.0)).alias("score"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of eight shards of nearly equal bytes."""
+    placed = sharding.size_balanced_shards(spark, table(spark, folder, "documents"))
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as byte-level token ids with coded boundaries, and read each document back."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(spark, table(spark, folder, "documents"), vocabulary,
+                                          run_dir(spark, "token-files"))
+    return token_files.read_documents(files).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between vectors of the same label with a cosine of at least 0.93, and the groups they form."""
+    links = vector_links.vector_links(spark, table(spark, folder, "embeddings"))
+    return links.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -34,9 +34,12 @@ class ToxicityModel:
 
     def word_parts(self, words: list[bytes]) -> np.ndarray:
         """Per word, its n-grams' summed share of the log-odds and their number."""
-        ids, starts = _GRAMS.ids(words)
-        odds = (self.embeddings @ self.weights)[ids]
-        return np.add.reduceat(np.stack([odds.sum(1), (ids < _GRAMS.buckets).sum(1)], 1), starts).astype(np.float32)
+        odds, out = self.embeddings @ self.weights, [np.empty((0, 2), np.float32)]
+        for i in range(0, len(words), 20_000):
+            ids, starts = _GRAMS.ids(words[i:i + 20_000])
+            total = sum(odds[column] for column in ids.T), (ids < _GRAMS.buckets).sum(1)
+            out.append(np.stack([np.add.reduceat(t, starts) for t in total], 1).astype(np.float32))
+        return np.concatenate(out)
 
 
 def passage_odds(parts: np.ndarray, starts: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,21 +67,20 @@ def fit(texts: list[str], toxic: list[int], width: int = 8, rounds: int = 8, ste
     chance would have it.
     """
     rng = np.random.default_rng(seed)
-    rows = [(split_words(t), int(y)) for t, y in zip(texts, toxic, strict=True)]
-    rows = [(w, y) for w, y in rows if w]
+    index: dict[bytes, int] = {}
+    rows = [np.array([index.setdefault(w, len(index)) for w in split_words(t)], np.int64) for t in texts]
+    truth = np.array([int(y) for y, words in zip(toxic, rows, strict=True) if len(words)], np.float32)
+    rows = [words for words in rows if len(words)]
     model = ToxicityModel(np.zeros((_GRAMS.buckets + 1, width), np.float32),
                           rng.normal(0, 1, width).astype(np.float32), 0.0)
-    if len({y for _, y in rows}) < 2:  # nothing to tell apart: score everything by the one label there is
-        model.bias = 6.0 if rows and rows[0][1] else -6.0
+    if len(np.unique(truth)) < 2:  # nothing to tell apart: score everything by the one label there is
+        model.bias = 6.0 if truth.sum() else -6.0
         return model
-    vocabulary = sorted({w for words, _ in rows for w in words})
-    index = {w: i for i, w in enumerate(vocabulary)}
-    chain = np.concatenate([np.array([index[w] for w in words]) for words, _ in rows])
-    starts = np.concatenate([[0], np.cumsum([len(words) for words, _ in rows])])
-    truth = np.array([y for _, y in rows], np.float32)
+    chain = np.concatenate(rows)
+    starts = np.concatenate([[0], np.cumsum([len(words) for words in rows])])
+    vocabulary = [w[:64] for w in index]
     owner_end = np.repeat(starts[1:], np.diff(starts))
     moments = [1e-6, 1e-6, 1e-6]
-    vocabulary = [w[:64] for w in vocabulary]
     row_of_word = np.repeat(np.arange(len(rows)), np.diff(starts))
     once = np.unique(chain * len(rows) + row_of_word)
     texts_with = np.bincount(once // len(rows), minlength=len(vocabulary))
@@ -103,7 +105,7 @@ def fit(texts: list[str], toxic: list[int], width: int = 8, rounds: int = 8, ste
         number = np.add.reduceat((ids < _GRAMS.buckets).sum(1), heads)
         count = np.bincount(owner, number[place], len(begin)).astype(np.float32)
         for _ in range(steps):
-            vectors = np.add.reduceat(model.embeddings[ids].sum(1), heads)[place]
+            vectors = np.add.reduceat(sum(model.embeddings[column] for column in ids.T), heads)[place]
             bags = np.stack([np.bincount(owner, v, len(begin)) for v in vectors.T], 1) / count[:, None]
             miss = goal - 1 / (1 + np.exp(-(bags @ model.weights + model.bias)))
             pull = (miss / count)[owner]
@@ -151,7 +153,7 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
-                       text_col: str = "text", per_label: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+                       text_col: str = "text", per_label: int = 2000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on up to about ``per_label`` labelled texts of either label (see ``labelled_texts`` for the sampling)."""
     texts, toxic = labelled_texts(docs, labels, label_col, per_label, max_chars, id_col, text_col)
     return fit(texts, toxic)
