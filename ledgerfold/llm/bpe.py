@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -110,11 +111,13 @@ def token_ids(spark: SparkSession, text: Column, vocabulary_file: str) -> Column
         shared = spark.sparkContext.broadcast(f.read())
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(shared.value)
-        rows = [bpe.encode(t.as_py() or "") for t in texts]
-        ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        for texts in columns:
+            rows = [bpe.encode(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        bpe.known = {}
 
     return encode(text)
 

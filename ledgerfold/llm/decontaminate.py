@@ -14,17 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.text import ALNUM, mix, shingles, word_hashes
+from ledgerfold.llm.text import ALNUM, mix, row_slices, shingles, word_hashes
 
 HASHES = 32  # an item that a document holds to 80 percent is missed with a chance of about 1 in 100,000
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _HIGHEST = np.uint64(2**64 - 1)
-_SLICE = 16 << 20
 MATCHES = "array<struct<item_id: bigint, n_shingles: int, n_found: int>>"
 
 
@@ -87,12 +85,8 @@ def _candidates(values: np.ndarray, parts: list[Partition]) -> set[tuple[int, in
 def find_items(texts: pa.Array, parts: list[Partition], percent: int) -> list[list[dict]]:
     """For each text, the items of which it holds at least ``percent`` of the distinct shingles."""
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    sizes = np.cumsum(pa.compute.binary_length(texts.fill_null("")).to_numpy())
-    first = 0
-    while first < len(texts):
-        before = sizes[first - 1] if first else 0
-        upto = max(first + 1, int(np.searchsorted(sizes, before + _SLICE)))
-        hashes, starts = word_hashes(texts.slice(first, upto - first), ALNUM)
+    for rows in row_slices(texts):
+        hashes, starts = word_hashes(texts[rows], ALNUM)
         for run in sorted({p.words for p in parts}):
             same = [p for p in parts if p.words == run]
             values, begin = shingles(hashes, starts, run)
@@ -104,9 +98,8 @@ def find_items(texts: pa.Array, parts: list[Partition], percent: int) -> list[li
                         wanted = same[p].sets[item]
                         n = int(np.isin(wanted, values[begin[row]:begin[row + 1]]).sum())
                         if 100 * n >= percent * len(wanted):
-                            found[first + row].append({"item_id": same[p].ids[item], "n_shingles": len(wanted),
+                            found[rows.start + row].append({"item_id": same[p].ids[item], "n_shingles": len(wanted),
                                                        "n_found": n})
-        first = upto
     return [sorted(row, key=lambda m: m["item_id"]) for row in found]
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import connected_components
-from ledgerfold.llm.text import BLANK_SEPARATED, distinct_sets, mix, shingles, word_hashes
+from ledgerfold.llm.text import BLANK_SEPARATED, distinct_sets, mix, row_slices, shingles, word_hashes
 from ledgerfold.session import run_dir
 
 _COMMON = 8  # a shingle in more classes than this goes to the end of the order ...
@@ -42,19 +42,18 @@ def _sketches(percent: int, words: int, table: bytes):
     """Per text: set size, a fingerprint of the set, and its lowest-hashed shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, starts = word_hashes(batch.column("text"), table)
-            sizes, prints, low, ends = [], [], [], [0]
-            for row in distinct_sets(*shingles(hashes, starts, words)):
-                n = len(row)
-                keep = row[:max(2 * (n - _overlap(n, percent) + 2) + 16, min(n, 128))]
-                sizes.append(n)
-                prints.append(int(mix(row + np.uint64(n)).sum().astype(np.int64)))
-                low.append(keep)
-                ends.append(ends[-1] + len(keep))
-            flat = np.concatenate(low).astype(np.int64) if low else np.empty(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int32()),
-                                              pa.array(prints, pa.int64()), lists], ["id", "n", "print", "low"])
+            for rows in row_slices(batch.column("text")):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                sizes, prints, low = [], [], []
+                for row in distinct_sets(*shingles(*word_hashes(part.column("text"), table), words)):
+                    n = len(row)
+                    sizes.append(n)
+                    prints.append(int(mix(row + np.uint64(n)).sum().astype(np.int64)))
+                    low.append(row[:max(2 * (n - _overlap(n, percent) + 2) + 16, min(n, 128))].astype(np.int64))
+                ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int32()),
+                                                  pa.array(prints, pa.int64()), lists], ["id", "n", "print", "low"])
     return run
 
 
@@ -62,8 +61,8 @@ def _whole_sets(words: int, table: bytes):
     """Like the sketches, with every shingle of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for rows in row_slices(batch.column("text")):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 sets = list(distinct_sets(*shingles(*word_hashes(part.column("text"), table), words)))
                 lists = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int32()),
@@ -113,8 +112,8 @@ def _similar(percent: int, words: int, table: bytes):
     """Keep the pairs whose texts reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for rows in row_slices(batch.column("text_a"), batch.column("text_b")):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 left, right = (distinct_sets(*shingles(*word_hashes(part.column(c), table), words))
                                for c in ("text_a", "text_b"))
                 keep = []

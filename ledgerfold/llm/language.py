@@ -8,8 +8,8 @@ language is the one with the largest expected share of its words.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def emissions(self, words: list[bytes]) -> np.ndarray:
         ids, starts = _FEATURES.ids(words)
@@ -131,17 +130,13 @@ def fit(texts: list[str], languages: list[str], window: int = 16, rounds: int =
     return LanguageModel(names, weights, change)
 
 
-_LOADED: dict[str, WordValues] = {}
-
-
-def _shares(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
+def main_languages(texts: pa.Array, model: LanguageModel, known: WordValues) \
+        -> tuple[list[str], list[float]]:
+    """Each text's language and its share of the words; ``known`` remembers the scores of words between calls."""
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
     if not model.languages:
         return names, scores
-    if model.key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[model.key] = WordValues(model.emissions)
-    for first, emissions, starts in _LOADED[model.key].rows(texts):
+    for first, emissions, starts in known.rows(texts):
         if emissions is None:
             continue
         filled = np.flatnonzero(np.diff(starts))
@@ -161,10 +156,12 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        names, scores = _shares(texts, shared.value)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang", "score"])
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordValues(shared.value.emissions)
+        for texts in columns:
+            names, scores = main_languages(texts, shared.value, known)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             ["lang", "score"])
 
     return predict(text)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from ledgerfold.llm.text import mix, split_words
 
 _PIECE = 4096  # a longer word is looked up as the sum of pieces of this many bytes
-_SLICE = 12 << 20  # text bytes turned into word lists at a time
+_SLICE = 8 << 20  # text bytes turned into word lists at a time
 
 
 class Subwords:
@@ -51,7 +51,7 @@ class Subwords:
 class WordValues:
     """Remembers ``compute(words) -> one row of floats per word`` for up to ``limit`` distinct words."""
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 300_000):
         self.compute, self.limit = compute, limit
         self.index: dict[bytes, int] = {}
         self.values: np.ndarray | None = None

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of UTF-8 text after lower-casing A-Z. Every byte from 0x80 up belongs to a word.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -27,6 +28,17 @@ def split_words(text: str | bytes | None, table: bytes = ALNUM) -> list[bytes]:
     return data.translate(table).split()
 
 
+def row_slices(*columns: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
+    """Rows in runs of about ``size`` text bytes over all columns (at least one row), to bound working memory."""
+    ends = sum(np.cumsum(pc.binary_length(c.fill_null("")).to_numpy()) for c in columns)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        upto = max(first + 1, int(np.searchsorted(ends, before + size)))
+        yield slice(first, upto)
+        first = upto
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit changes about half of the output bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

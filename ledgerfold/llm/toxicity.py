@@ -7,8 +7,8 @@ the whole text, so every overlapping passage is scored and the text takes its mo
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ class ToxicityModel:
     embeddings: np.ndarray
     weights: np.ndarray
     bias: float
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def word_parts(self, words: list[bytes]) -> np.ndarray:
         """Per word, its n-grams' summed share of the log-odds and their number."""
@@ -123,16 +122,10 @@ def fit(texts: list[str], toxic: list[int], width: int = 8, rounds: int = 8, ste
     return model
 
 
-_LOADED: dict[str, WordValues] = {}
-
-
-def text_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+def text_scores(texts: pa.Array, model: ToxicityModel, known: WordValues) -> np.ndarray:
     """Toxicity between 0 and 1 for each text; null texts and texts without words score 0."""
     scores = np.zeros(len(texts))
-    if model.key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[model.key] = WordValues(model.word_parts)
-    for first, parts, starts in _LOADED[model.key].rows(texts):
+    for first, parts, starts in known.rows(texts):
         if parts is None:
             continue
         filled = np.flatnonzero(np.diff(starts))
@@ -146,8 +139,10 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(text_scores(texts, shared.value), pa.float64())
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordValues(shared.value.word_parts)
+        for texts in columns:
+            yield pa.array(text_scores(texts, shared.value, known), pa.float64())
 
     return score(text)
 
