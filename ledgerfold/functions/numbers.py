@@ -12,8 +12,9 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def lenient_double(text: Column) -> Column:
-    """Text read as a decimal number, else null. Never fails, whatever the text."""
-    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
+    """Text read as a decimal number, else null, also where it is too large for a double. Never fails."""
+    value = F.trim(text).try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def lenient_int(text: Column) -> Column:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_WINDOW_MS = 15_000
 
-# RFC 3339 texts in whole seconds or with a fraction; the offset may be Z, +hh:mm or -hh:mm.
-RFC3339_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"]
+# RFC 3339 texts in whole seconds or with one to nine fraction digits; the offset may be Z, +hh:mm or -hh:mm.
+RFC3339_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSSXXX"]
 
 # Update stamp layout: ISO text in UTC with microseconds and a literal Z.
 STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

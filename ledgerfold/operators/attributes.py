@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import lenient_double, lenient_int
+from ledgerfold.operators.parse import is_object_text
 
 # Only plain top-level field paths are supported; filters, wildcards and recursive descent are refused.
 PLAIN_PATH = re.compile(r"^\$\.[A-Za-z_][A-Za-z0-9_]*$")
@@ -36,17 +37,12 @@ def text_map(value: Column) -> Column:
                                                      "allowNonNumericNumbers": "false"})
 
 
-def _is_object_text(value: Column) -> Column:
-    trimmed = F.trim(value)
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
 def extract_keys(messages: DataFrame, id_path: str = "$.id_recebivel", sort_path: str = "$.tipo_evento") -> DataFrame:
     """Key and sort key of any JSON object message by two plain paths, with raw text and attribute map."""
     id_field, sort_field = path_field(id_path), path_field(sort_path)
     attrs = text_map(F.col("value"))
     staged = messages.select("msg_seq", "arrival_ts", F.col("value").alias("raw"),
-                             F.when(_is_object_text(F.col("value")), attrs).alias("attrs"))
+                             F.when(is_object_text(F.col("value")), attrs).alias("attrs"))
     return staged.filter(F.col("attrs").isNotNull() & F.col("attrs")[id_field].isNotNull()).select(
         "msg_seq", F.col("attrs")[id_field].alias("key"), F.col("attrs")[sort_field].alias("sort_key"),
         "raw", "attrs", "arrival_ts")

@@ -44,11 +44,18 @@ def parse_text_fields(value: Column, extra: tuple[str, ...] = ()) -> Column:
     return F.from_json(value, schema, _JSON_OPTIONS)
 
 
+def is_object_text(value: Column) -> Column:
+    """True when ``value`` is exactly one JSON object, white space around it allowed.
+
+    As the only element of an array, an object can't be followed by anything else.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return value.rlike(r"^[ \t\r\n]*\{") & value.rlike(r"\}[ \t\r\n]*$") & F.coalesce(alone, F.lit(False))
+
+
 def is_whole_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one complete JSON object."""
-    trimmed = F.trim(value)
-    return (parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    """True when ``value`` is exactly one complete JSON object and was parsed as one."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_object_text(value)
 
 
 def typed_event_columns(parsed: Column) -> list[Column]:

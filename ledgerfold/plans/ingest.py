@@ -160,7 +160,7 @@ def read_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     as they come, then ranked by arrival. Nothing is parsed or dropped.
     """
     out = run_dir(spark, "read_topic_messages")
-    stream = topics.file_messages(spark, base_dir, glob=f"{tables.MESSAGES}.parquet", max_files_per_trigger=1)
+    stream = topics.file_messages(spark, f"{base_dir}/{tables.MESSAGES}.parquet")
     query = (stream.select("msg_seq", "topic", "msg_key", "value", "arrival_ts").writeStream.format("parquet")
              .option("path", f"{out}/consumed").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())

@@ -219,13 +219,17 @@ def chunked_running_sum(df: DataFrame, key: str, order: list[str], chunk: Column
     staged = df.withColumn("_chunk", chunk)
     totals = staged.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0.0))
+    offsets = totals.select(key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0))
                             .alias("_offset"))
     inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return staged.join(offsets, [key, "_chunk"]).withColumn(
         out, F.col("_offset") + F.sum(value).over(inside)).drop("_chunk", "_offset")
 
 
+# Balances are summed as decimals, so that movements which settle a receivable exactly leave exactly zero.
+_EXACT = "decimal(28,12)"
+
+
 def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
     """Grant each movement the lesser of its request and what remains of the original, in arrival order.
 
@@ -233,10 +237,10 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
     or after it is exhausted, get no grant.
     """
     items = common.stored_items(spark, base_dir, "allocate_capped")
-    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
+    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").cast(_EXACT).alias("_orig"))
     tipo = F.col("tipo_evento")
     amount = F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado"))
-    requests = items.filter(tipo.isin("cancelado", "negociado")).withColumn("requested", amount).filter(
+    requests = items.filter(tipo.isin("cancelado", "negociado")).withColumn("requested", amount.cast(_EXACT)).filter(
         F.col("requested").isNotNull() & (F.col("requested") >= 0))
     requests = requests.join(original.filter(F.col("_orig") > 0), "id_recebivel")
     order_cols = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
@@ -246,8 +250,9 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
     cum = chunked_running_sum(requests, "id_recebivel", order_cols, chunk, "requested", "_cum")
     granted = F.least(F.col("_cum"), F.col("_orig")) - F.least(F.col("_cum") - F.col("requested"), F.col("_orig"))
     return cum.select(
-        "id_recebivel", "tipo_evento", "child_id", "requested", granted.alias("granted"),
-        F.greatest(F.col("_orig") - F.col("_cum"), F.lit(0.0)).alias("remaining_after"),
+        "id_recebivel", "tipo_evento", "child_id", F.col("requested").cast("double").alias("requested"),
+        granted.cast("double").alias("granted"),
+        F.greatest(F.col("_orig") - F.col("_cum"), F.lit(0)).cast("double").alias("remaining_after"),
     ).filter(F.col("granted") > 0)
 
 
@@ -260,17 +265,18 @@ def _timeline_chunk(chunk_seconds: int) -> Column:
 
 def _timeline(spark: SparkSession, base_dir: str, chunk_seconds: int, job: str = "balance_timeline") -> DataFrame:
     items = common.stored_items(spark, base_dir, job)
-    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").alias("_orig"))
+    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").cast(_EXACT).alias("_orig"))
     tipo = F.col("tipo_evento")
     moves = items.filter(tipo.isin("cancelado", "negociado")).select(
         "id_recebivel", "tipo_evento", "child_id", "ord_ts", F.col("ord.src").alias("_o1"),
         F.col("ord.ts").alias("_o2"), F.col("ord.tie").alias("_o3"), F.col("ord.tie2").alias("_o4"),
         F.coalesce(F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado")),
-                   F.lit(0.0)).alias("amount"))
+                   F.lit(0.0)).cast(_EXACT).alias("amount"))
     cum = chunked_running_sum(moves, "id_recebivel", _TIMELINE_ORDER, _timeline_chunk(chunk_seconds), "amount",
                               "_moved")
     return cum.join(original, "id_recebivel", "left").withColumn(
-        "available_after", F.coalesce(F.col("_orig"), F.lit(0.0)) - F.col("_moved"))
+        "available_after", (F.coalesce(F.col("_orig"), F.lit(0)) - F.col("_moved")).cast("double")
+    ).withColumn("amount", F.col("amount").cast("double"))
 
 
 def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:

@@ -100,8 +100,8 @@ WHERE attrs['codigo_cliente'] = (SELECT min(attrs['codigo_cliente']) FROM histor
 ALLOCATE_CAPPED_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """),
 requests AS (
   SELECT i.id_recebivel, i.tipo_evento, i.child_id, i.src, i.ts, i.tie, i.tie2,
-    CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado ELSE i.valor_negociado END AS requested,
-    d.valor_original AS orig
+    CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado::DECIMAL(28, 12) ELSE i.valor_negociado::DECIMAL(28, 12) END AS requested,
+    d.valor_original::DECIMAL(28, 12) AS orig
   FROM items i JOIN docs d USING (id_recebivel)
   WHERE i.tipo_evento IN ('cancelado', 'negociado') AND d.valor_original > 0
 ),
@@ -165,9 +165,9 @@ FROM folded"""
 
 BALANCE_TIMELINE_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """)
 SELECT i.id_recebivel, i.tipo_evento, i.child_id, i.ord_ts,
-  coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado ELSE i.valor_negociado END, 0) AS amount,
-  coalesce(d.valor_original, 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado
-                                                     ELSE i.valor_negociado END, 0))
+  coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado::DECIMAL(28, 12) ELSE i.valor_negociado::DECIMAL(28, 12) END, 0) AS amount,
+  coalesce(d.valor_original::DECIMAL(28, 12), 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado::DECIMAL(28, 12)
+                                                     ELSE i.valor_negociado::DECIMAL(28, 12) END, 0))
     OVER (PARTITION BY i.id_recebivel ORDER BY i.src, i.ts, i.tie, i.tie2 NULLS FIRST, i.tipo_evento,
           i.child_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS available_after
 FROM items i JOIN docs d USING (id_recebivel)
@@ -183,8 +183,8 @@ _EPISODE_ORDER = "i.src, i.ts, i.tie, i.tie2 NULLS FIRST, i.tipo_evento, i.child
 OVERDRAFT_EPISODES_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """),
 timeline AS (
   SELECT i.id_recebivel, i.ord_ts, i.src, i.ts, i.tie, i.tie2, i.tipo_evento, i.child_id,
-    coalesce(d.valor_original, 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado
-                                                       ELSE i.valor_negociado END, 0))
+    coalesce(d.valor_original::DECIMAL(28, 12), 0) - sum(coalesce(CASE WHEN i.tipo_evento = 'cancelado' THEN i.valor_cancelado::DECIMAL(28, 12)
+                                                       ELSE i.valor_negociado::DECIMAL(28, 12) END, 0))
       OVER (PARTITION BY i.id_recebivel ORDER BY """ + _EPISODE_ORDER + """
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS available_after
   FROM items i JOIN docs d USING (id_recebivel)

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of stored topic messages, run until the stored stream is consumed.
 
-Each job reads the message files as a file stream (one micro-batch per file, oldest first), so a folder that
-receives hourly dumps is processed incrementally; a live deployment passes ``sources.topics.kafka_messages``.
+Each job reads the message table, one file or a folder of part files, as a file stream. ``files_per_batch`` bounds
+what one micro-batch takes, so a folder that receives hourly dumps is processed incrementally; a live deployment passes ``sources.topics.kafka_messages``.
 """
 
 from __future__ import annotations
@@ -15,18 +15,17 @@ from ledgerfold.sources import tables, topics
 from ledgerfold.streaming import windows as SW
 from ledgerfold.streaming.lifecycle import LifecycleStream, StreamRules, run_available
 
-MESSAGE_GLOB = f"{tables.MESSAGES}.parquet"
 
+def message_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return topics.file_messages(spark, f"{base_dir}/{tables.MESSAGES}.parquet", max_files_per_trigger=files_per_batch)
 
-def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.file_messages(spark, base_dir, glob=MESSAGE_GLOB, max_files_per_trigger=1)
 
-
-def run_lifecycle(spark: SparkSession, base_dir: str, rules: StreamRules, job_name: str) -> LifecycleStream:
+def run_lifecycle(spark: SparkSession, base_dir: str, rules: StreamRules, job_name: str,
+                  files_per_batch: int | None = None) -> LifecycleStream:
     """Run the lifecycle stream over the stored messages until consumed; returns the finished job."""
     out = run_dir(spark, job_name)
     job = LifecycleStream(spark, f"{out}/output", tables.history(spark, base_dir), rules)
-    run_available(job, message_stream(spark, base_dir), f"{out}/checkpoint")
+    run_available(job, message_stream(spark, base_dir, files_per_batch), f"{out}/checkpoint")
     return job
 
 
@@ -57,11 +56,15 @@ def lifecycle_stream_merge_defaults(spark: SparkSession, base_dir: str) -> DataF
         "ultima_atualizacao")
 
 
-def window_stream_updates(spark: SparkSession, base_dir: str, size: str = SW.DEFAULT_SIZE) -> DataFrame:
-    """Re-emit changed arrival-window groups per trigger; the result is each group's last emitted version."""
+def window_stream_updates(spark: SparkSession, base_dir: str, size: str = SW.DEFAULT_SIZE, delay: str = "1 day",
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Re-emit changed arrival-window groups per trigger; the result is each group's last emitted version.
+
+    Windows stay open for ``delay``, so files may be read out of order by as much without losing a group.
+    """
     out = run_dir(spark, "window_stream_updates")
-    query = SW.emit_updates(message_stream(spark, base_dir), f"{out}/emitted", f"{out}/checkpoint", size,
-                            trigger={"availableNow": True})
+    query = SW.emit_updates(message_stream(spark, base_dir, files_per_batch), f"{out}/emitted",
+                            f"{out}/checkpoint", size, trigger={"availableNow": True}, delay=delay)
     query.awaitTermination()
     emitted = spark.read.parquet(f"{out}/emitted")
     return SW.latest_emissions(emitted).select("id_recebivel", "window_start", "window_end", "event_count")

@@ -34,21 +34,21 @@ def arrival_window_counts(messages: DataFrame, size: str = DEFAULT_SIZE, delay:
 
 
 def emit_on_close(messages: DataFrame, path: str, checkpoint: str, size: str = DEFAULT_SIZE,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, delay: str = "0 seconds") -> StreamingQuery:
     """Emit each (receivable, window) once, after arrival time passes its end, to a Parquet folder."""
-    counts = arrival_window_counts(messages, size)
+    counts = arrival_window_counts(messages, size, delay)
     return (counts.writeStream.outputMode("append").format("parquet").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "15 seconds"}))
             .start())
 
 
 def emit_updates(messages: DataFrame, path: str, checkpoint: str, size: str = DEFAULT_SIZE,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, delay: str = "0 seconds") -> StreamingQuery:
     """Re-emit the groups that changed on every trigger, with their counts so far; closed windows are evicted.
 
     Each trigger's rows land in their own ``batch_id=N`` folder, rewritten if the batch is re-run.
     """
-    counts = arrival_window_counts(messages, size)
+    counts = arrival_window_counts(messages, size, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
