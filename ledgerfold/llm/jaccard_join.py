@@ -142,12 +142,18 @@ def _boundary(sizes: dict[int, int], percent: int) -> int:
 
 
 def _signatures(percent: int, boundary: int) -> Column:
-    """All signatures of a set, from its prefix."""
+    """All signatures of a set, from its prefix, as (``s``, ``most``).
+
+    Two sets first meet at the first shingle they share. From there on each still has ``most`` shingles, so they
+    share no more than the smaller of the two numbers.
+    """
     prefix, n = F.col("prefix"), F.col("n")
     pairs = F.flatten(F.transform(prefix, lambda a, i: F.transform(
-        F.slice(prefix, i + 2, F.size(prefix)), lambda b: F.xxhash64(F.least(a, b), F.greatest(a, b)))))
-    single = F.slice(prefix, 1, F.greatest(F.size(prefix) - 1, F.lit(1)))
-    none = F.array().cast("array<bigint>")
+        F.slice(prefix, i + 2, F.size(prefix)),
+        lambda b: F.struct(F.xxhash64(F.least(a, b), F.greatest(a, b)).alias("s"), (n - i).alias("most")))))
+    single = F.transform(F.slice(prefix, 1, F.greatest(F.size(prefix) - 1, F.lit(1))),
+                         lambda a, i: F.struct(a.alias("s"), (n - i).alias("most")))
+    none = F.array().cast("array<struct<s: bigint, most: int>>")
     return F.concat(F.when(n * percent <= boundary * 100, pairs).otherwise(none),
                     F.when(n > boundary, single).otherwise(none))
 
@@ -194,13 +200,16 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
     prefixes = first.filter("not short").union(whole)
     boundary = _boundary({r["n"]: r["count"] for r in classes.filter(F.col("n") <= 1000).groupBy("n").count()
                          .collect()}, percent)
-    posted = prefixes.select("id", "n", F.explode(F.array_distinct(_signatures(percent, boundary))).alias("s"))
-    lists = posted.groupBy("s").agg(F.min(F.struct("id", "n")).alias("hub"), F.max("id").alias("last"))
-    lists = lists.filter("hub.id < last").select("s", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"))
+    posted = prefixes.select("id", "n", F.inline(_signatures(percent, boundary)))
+    lists = posted.groupBy("s").agg(F.min(F.struct("id", "n", "most")).alias("hub"), F.max("id").alias("last"))
+    lists = lists.filter("hub.id < last").select("s", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"),
+                                                 F.col("hub.most").alias("hub_most"))
     posted = stored("lists", posted.join(lists, "s"))
 
-    def alike(n: str, m: str) -> Column:
-        return (F.col(n) * 100 >= F.col(m) * percent) & (F.col(m) * 100 >= F.col(n) * percent)
+    def reachable(one: str, two: str) -> Column:
+        """Whether two members of a list, by the prefix of their columns, can still reach the similarity."""
+        both = F.least(f"{one}most", f"{two}most")
+        return both * 100 >= (F.col(f"{one}n") + F.col(f"{two}n") - both) * percent
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         known = (pairs.join(heads.toDF("a", "n_a", "low_a"), "a").join(heads.toDF("b", "n_b", "low_b"), "b")
@@ -213,23 +222,37 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, words, table),
                                                                         "a long, b long")
 
-    hubs = posted.filter("id <> hub").filter(alike("n", "hub_n"))
+    hubs = posted.filter("id <> hub").filter(reachable("", "hub_"))
     hubs = hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored("hub-links", linked(hubs, "hub-pairs"))
+
+    def grouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
+        """The lists with the component of each member (``own``) and of the list's hub (``main``)."""
+        for key, name in (("id", "own"), ("hub", "main")):
+            label = groups.select(F.col("id").alias(key), F.col("component_id").alias(name))
+            lists = lists.join(label, key, "left").withColumn(name, F.coalesce(name, key))
+        return lists
+
+    # Members that no hub linked meet one more member of each list, chosen anew in every list. This joins most of
+    # a large group in which copies differ too much from the hub, but not from each other.
+    nearest = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component_id"))
+    rest = stored("after-hubs", grouped(posted, nearest))
+    second = rest.filter("own = main and id <> hub").groupBy("s").agg(
+        F.min_by(F.struct("id", "n", "most"), F.xxhash64("id", "s")).alias("second"))
+    seconds = rest.filter("own <> main").join(second, "s").filter(reachable("", "second.")).select(
+        F.least("id", "second.id").alias("a"), F.greatest("id", "second.id").alias("b"))
+    links = links.union(stored("second-links", linked(seconds.distinct(), "second-pairs")))
     groups = stored("groups", connected_components(spark, links, f"{folder}/first"))
 
     # Whatever is not yet in the component of its list's hub still has to meet the rest of the list.
-    def grouped(df: DataFrame, key: str, name: str) -> DataFrame:
-        label = groups.select(F.col("id").alias(key), F.col("component_id").alias(name))
-        return df.join(label, key, "left").withColumn(name, F.coalesce(name, key))
-
-    rest = grouped(grouped(posted, "id", "own"), "hub", "main")
+    rest = stored("after-seconds", grouped(posted, groups))
     open_lists = rest.filter("own <> main")
-    left = open_lists.select("s", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b"))
     several = open_lists.select("s").distinct()
-    right = rest.join(several, "s", "left_semi").filter("id <> hub").select("s", F.col("id").alias("a"), "n", "own")
-    pairs = (left.join(right, "s").filter("own <> own_b and a <> b").filter(alike("n", "n_b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = rest.join(several, "s", "left_semi").filter("id <> hub")
+    left, right = (df.select("s", F.struct("id", "n", "most", "own").alias(side))
+                   for df, side in ((open_lists, "x"), (met, "y")))
+    pairs = (left.join(right, "s").filter("x.own <> y.own").filter(reachable("x.", "y."))
+             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = stored("other-links", linked(pairs, "other-pairs"))
     groups = connected_components(spark, links.union(more), f"{folder}/last")
 
