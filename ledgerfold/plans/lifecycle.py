@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.times import DEFAULT_WINDOW_MS, stamp_text
@@ -180,3 +180,29 @@ def key_collision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("o_full") - z("c_full") - z("g_full")).alias("available_full"),
         (F.col("o_type") - z("c_type") - z("g_type")).alias("available_by_type"),
     )
+
+
+def cancellation_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why receivables are cancelled: cancellations, receivables and amount per reason.
+
+    Letter case and white space around a reason don't count; null, empty and blank reasons form one null row.
+    """
+    around = r"(?U)^\s++|(?<!\s)\s++\z"
+    reason = F.lower(F.regexp_replace("motivo", around, ""))
+    cancelled = common.items(spark, base_dir).filter(F.col("tipo_evento") == "cancelado")
+    return cancelled.groupBy(F.when(reason != "", reason).alias("reason")).agg(
+        F.count("*").alias("cancellations"), F.count_distinct("id_recebivel").alias("receivables"),
+        F.coalesce(F.sum("valor_cancelado"), F.lit(0.0)).alias("amount"))
+
+
+def maturity_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Available amounts per due date with their running total, for cash planning.
+
+    Receivables whose due date is missing or unreadable form the last row, with a null date.
+    """
+    text = F.col("data_vencimento")
+    due = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    days = L.fold_lifecycle(common.items(spark, base_dir)).groupBy(due.alias("due_date")).agg(
+        F.count("*").alias("receivables"), F.sum("valor_disponivel").alias("available"))
+    upto = Window.orderBy(F.col("due_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    return days.withColumn("running_available", F.sum("available").over(upto))

@@ -198,3 +198,16 @@ SELECT id_recebivel,
                         WHEN tipo_evento = 'negociado' THEN coalesce(valor_negociado, 0) END), 0) AS valor_disponivel
 FROM items GROUP BY id_recebivel
 HAVING count(*) FILTER (WHERE tipo_evento = 'agendado') = 0"""
+
+CANCELLATION_REASONS_SQL = upserted_items_cte("full") + r"""
+SELECT nullif(lower(regexp_replace(motivo, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')), '') AS reason,
+  count(*) AS cancellations, count(DISTINCT id_recebivel) AS receivables,
+  coalesce(sum(valor_cancelado), 0) AS amount
+FROM items WHERE tipo_evento = 'cancelado' GROUP BY 1"""
+
+MATURITY_SCHEDULE_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + """), days AS (
+SELECT CASE WHEN regexp_full_match(data_vencimento, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    THEN TRY_CAST(data_vencimento AS DATE) END AS due_date,
+  count(*) AS receivables, sum(valor_disponivel) AS available
+FROM docs GROUP BY 1)
+SELECT *, sum(available) OVER (ORDER BY due_date NULLS LAST) AS running_available FROM days"""

@@ -33,6 +33,8 @@ CASES = [
     ("fill_defaults", lifecycle.fill_defaults, lifecycle_sql.FILL_DEFAULTS_SQL, ID),
     ("receivables_without_opening", lifecycle.receivables_without_opening,
      lifecycle_sql.RECEIVABLES_WITHOUT_OPENING_SQL, ID),
+    ("cancellation_reasons", lifecycle.cancellation_reasons, lifecycle_sql.CANCELLATION_REASONS_SQL, ["reason"]),
+    ("maturity_schedule", lifecycle.maturity_schedule, lifecycle_sql.MATURITY_SCHEDULE_SQL, ["due_date"]),
     ("current_documents_replace", index.current_documents_replace, index_sql.CURRENT_DOCUMENTS_REPLACE_SQL, ID),
     ("current_documents_merge", index.current_documents_merge, index_sql.CURRENT_DOCUMENTS_MERGE_SQL, ID),
     ("normalize_window_units", index.normalize_window_units, index_sql.NORMALIZE_WINDOW_UNITS_SQL, ID),
