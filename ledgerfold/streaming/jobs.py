@@ -17,7 +17,9 @@ from ledgerfold.streaming.lifecycle import LifecycleStream, StreamRules, run_ava
 
 
 def message_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return topics.file_messages(spark, f"{base_dir}/{tables.MESSAGES}.parquet", max_files_per_trigger=files_per_batch)
+    # Spark streams a single file only through a pattern; the braces make one that matches just this table.
+    table = f"{base_dir}/{{{tables.MESSAGES}}}.parquet"
+    return topics.file_messages(spark, table, max_files_per_trigger=files_per_batch)
 
 
 def run_lifecycle(spark: SparkSession, base_dir: str, rules: StreamRules, job_name: str,
@@ -71,21 +73,22 @@ def window_stream_updates(spark: SparkSession, base_dir: str, size: str = SW.DEF
 
 
 def late_events_dropped(spark: SparkSession, base_dir: str, size: str = "5 minutes",
-                        lateness: str = "1 minute") -> DataFrame:
-    """Event-time windows that accept events up to one minute late; rows behind the watermark are dropped.
+                        lateness: str = "1 minute", files_per_batch: int | None = None) -> DataFrame:
+    """Event-time windows that accept events up to one minute late; events that come later are dropped.
 
-    Returns the emitted windows with ``dropped``, the number of rows the watermark refused over the run.
+    Returns the windows with ``dropped``, the number of events refused over the whole run. Every event whose time
+    reads is either in the count of its window or in ``dropped``.
     """
     out = run_dir(spark, "late_events_dropped")
-    counts = SW.event_time_counts(message_stream(spark, base_dir), size, lateness)
-    query = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/emitted")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query = SW.count_with_lateness(message_stream(spark, base_dir, files_per_batch), f"{out}/emitted",
+                                   f"{out}/checkpoint", size, lateness, trigger={"availableNow": True})
     query.awaitTermination()
-    dropped = SW.dropped_by_watermark(query)
     try:
-        emitted = spark.read.parquet(f"{out}/emitted")
+        counts = spark.read.parquet(f"{out}/emitted/counts")
     except AnalysisException:
-        emitted = spark.createDataFrame([], "id_recebivel string, window_start timestamp, window_end timestamp, "
-                                            "event_count bigint")
-    return emitted.select("id_recebivel", "window_start", "window_end", "event_count",
-                          F.lit(dropped).cast("long").alias("dropped"))
+        counts = spark.createDataFrame([], "id_recebivel string, window_start timestamp, window_end timestamp, "
+                                           "event_count bigint, dropped bigint")
+    dropped = counts.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0]
+    windows = counts.groupBy("id_recebivel", "window_start", "window_end").agg(
+        F.sum("event_count").alias("event_count"))
+    return windows.filter(F.col("event_count") > 0).withColumn("dropped", F.lit(dropped).cast("long"))

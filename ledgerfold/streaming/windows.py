@@ -6,7 +6,7 @@ recorded arrival time; a live job can pass ``current_timestamp()`` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,24 +63,48 @@ def latest_emissions(emitted: DataFrame) -> DataFrame:
     return latest(emitted, ["id_recebivel", "window_start"], ["batch_id"], ["window_end", "event_count"])
 
 
-def event_time_counts(messages: DataFrame, size: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
-    """Event-time windows that accept events up to ``lateness`` behind the latest event time seen.
+def count_with_lateness(messages: DataFrame, path: str, checkpoint: str, size: str = "5 minutes",
+                        lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Count the events of each event-time window, and apart from them those that came after it had closed.
 
-    Older events are dropped by the watermark; Spark counts them in ``numRowsDroppedByWatermark``.
+    A window closes when an event arrives whose time is ``lateness`` or more past its end. Spark's own watermark
+    moves only between micro-batches and counts refused rows after combining them; here each event is judged by
+    all that arrived before it, in its own batch too, so the counts do not depend on where batches are cut.
+
+    Each trigger writes ``counts`` (one row per receivable and window it touched) and ``clock`` (the latest event
+    time so far) to its own ``batch_id=N`` folders, rewritten if the batch is re-run.
     """
-    events, _ = parse_events(messages)
-    timed = events.withColumn("event_ts", parse_rfc3339(F.col("timestamp"))).filter(F.col("event_ts").isNotNull())
-    grouped = timed.withWatermark("event_ts", lateness).groupBy(
-        "id_recebivel", F.window("event_ts", size).alias("_w")).agg(F.count(F.lit(1)).alias("event_count"))
-    return grouped.select("id_recebivel", F.col("_w.start").alias("window_start"),
-                          F.col("_w.end").alias("window_end"), "event_count")
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's watermark dropped, summed over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+    arrival = ["arrival_ts", "msg_seq"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events, _ = parse_events(batch)
+        timed = events.select("id_recebivel", *arrival, parse_rfc3339(F.col("timestamp")).alias("event_ts"))
+        # Written once, so that every reader sees the same cut into contiguous ranges of arrival.
+        ordered = timed.filter(F.col("event_ts").isNotNull()).repartitionByRange(*arrival)
+        ordered.withColumn("part", F.spark_partition_id()).write.mode("overwrite").parquet(
+            f"{path}/events/batch_id={batch_id}")
+        ordered = spark.read.parquet(f"{path}/events/batch_id={batch_id}")
+
+        known = F.lit(None).cast("timestamp")
+        if batch_id:
+            micros = spark.read.parquet(f"{path}/clock/batch_id={batch_id - 1}").select(F.unix_micros("latest"))
+            known = F.timestamp_micros(F.lit(micros.first()[0]).cast("long"))
+        parts = ordered.groupBy("part").agg(F.max("event_ts").alias("latest"))
+        earlier = parts.select(F.col("part").alias("earlier"), "latest")
+        before = parts.select("part").join(F.broadcast(earlier), F.col("earlier") < F.col("part"), "left").groupBy(
+            "part").agg(F.max("latest").alias("before"))
+        inside = Window.partitionBy("part").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+        judged = ordered.join(F.broadcast(before), "part").select(
+            "id_recebivel", F.window("event_ts", size).alias("_w"),
+            F.greatest("before", F.max("event_ts").over(inside), known).alias("_clock"))
+        late = F.coalesce(F.col("_w.end") + F.lit(lateness).cast("interval") <= F.col("_clock"), F.lit(False))
+        counts = judged.withColumn("_late", late).groupBy("id_recebivel", "_w").agg(
+            F.count_if(~F.col("_late")).alias("event_count"), F.count_if("_late").alias("dropped"))
+        counts.select("id_recebivel", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                      "event_count", "dropped").write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
+        parts.agg(F.greatest(F.max("latest"), known).alias("latest")).write.mode("overwrite").parquet(
+            f"{path}/clock/batch_id={batch_id}")
+
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "15 seconds"})).start())
