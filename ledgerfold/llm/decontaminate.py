@@ -28,11 +28,11 @@ MATCHES = "array<struct<item_id: bigint, n_shingles: int, n_found: int>>"
 
 @dataclass
 class Partition:
-    """Items with the same shingle length and about the same number of shingles."""
+    """Distinct sets with the same shingle length and about the same size, and the ids of the items with each set."""
 
     words: int
     size: int
-    ids: list[int]
+    ids: list[list[int]]
     sets: list[np.ndarray]
 
     def __post_init__(self):
@@ -44,16 +44,18 @@ class Partition:
 def partitions(items: list[tuple[int, str]], words: int = 5) -> list[Partition]:
     """Items grouped for the search. Items with fewer than ``words`` words are one shingle of their own length.
 
-    Items without words can't be found and are left out. Of items with equal sets, the smallest id stands for all.
+    Items without words can't be found and are left out. Items with equal sets are searched for once.
     """
-    groups: dict[tuple[int, int], dict[bytes, tuple[int, np.ndarray]]] = {}
-    for item_id, text in sorted(items):
+    groups: dict[tuple[int, int], dict[bytes, tuple[list[int], np.ndarray]]] = {}
+    for item_id, text in sorted(set(items)):
         hashes, starts = word_hashes(pa.array([text]), ALNUM)
         if len(hashes):
             run = min(words, len(hashes))
             found = np.unique(shingles(hashes, starts, run)[0])
             size = 1 << (len(found) - 1).bit_length()
-            groups.setdefault((run, size), {}).setdefault(found.tobytes(), (item_id, found))
+            ids, _ = groups.setdefault((run, size), {}).setdefault(found.tobytes(), ([], found))
+            if item_id not in ids[-1:]:
+                ids.append(item_id)
     return [Partition(run, size, [i for i, _ in same.values()], [s for _, s in same.values()])
             for (run, size), same in sorted(groups.items())]
 
@@ -98,8 +100,8 @@ def find_items(texts: pa.Array, parts: list[Partition], percent: int) -> list[li
                         wanted = same[p].sets[item]
                         n = int(np.isin(wanted, values[begin[row]:begin[row + 1]]).sum())
                         if 100 * n >= percent * len(wanted):
-                            found[rows.start + row].append({"item_id": same[p].ids[item], "n_shingles": len(wanted),
-                                                       "n_found": n})
+                            found[rows.start + row] += [{"item_id": i, "n_shingles": len(wanted), "n_found": n}
+                                                        for i in same[p].ids[item]]
     return [sorted(row, key=lambda m: m["item_id"]) for row in found]
 
 

@@ -99,6 +99,12 @@ def test_benchmark_items_are_found_in_long_texts():
     assert [[m["item_id"] for m in row] for row in found] == [[0], [1], [2], [3], [4], [], [10], [], [], []]
 
 
+def test_every_benchmark_item_with_the_same_words_is_found():
+    items = [(3, "One two three four five six."), (1, "one two three four five six"), (2, "one, two")]
+    found = decontaminate.find_items(pa.array(["zero one two three four five six seven"]), decontaminate.partitions(items), 80)
+    assert [(m["item_id"], m["n_found"]) for m in found[0]] == [(1, 2), (2, 1), (3, 2)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
