@@ -37,18 +37,18 @@ SPANS = ("struct<n_words: bigint, spans: array<struct<label: string, notice: str
 class Notice:
     """A wording with its search pieces (and where each begins) and its fuzzy pattern."""
 
-    wording: bytes
+    wording: str
     label: str
     edits: int
 
     def __post_init__(self):
         cuts = [round(i * len(self.wording) / (self.edits + 1)) for i in range(self.edits + 2)]
         self.pieces = [(self.wording[a:b], a) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.wording), self.edits))
+        self.pattern = regex.compile("(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.wording), self.edits))
 
 
 def notices(wordings: list[tuple[str, str, int]] = NOTICES) -> list[Notice]:
-    return [Notice(w.encode(), label, edits) for w, label, edits in wordings]
+    return [Notice(w, label, edits) for w, label, edits in wordings]
 
 
 def find_notices(text: str | None, known: list[Notice]) -> tuple[int, list[dict]]:
@@ -58,7 +58,7 @@ def find_notices(text: str | None, known: list[Notice]) -> tuple[int, list[dict]
     with edits, those that overlap an exact place of the same label are left out, and so are weaker overlaps.
     """
     words = split_words(text)
-    line = b" " + b" ".join(words) + b" "
+    line = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "  # as letters, so that any changed one is one edit
     found = []
     for notice in known:
         size, slack = len(notice.wording), notice.edits
@@ -67,7 +67,7 @@ def find_notices(text: str | None, known: list[Notice]) -> tuple[int, list[dict]
             at = line.find(piece)
             while at >= 0:
                 start = at - offset
-                if start > 0 and line[start - 1:start + size + 1] == b" " + notice.wording + b" ":
+                if start > 0 and line[start - 1:start + size + 1] == f" {notice.wording} ":
                     exact.add(start)
                 elif slack:
                     windows.add(start)
@@ -83,9 +83,9 @@ def find_notices(text: str | None, known: list[Notice]) -> tuple[int, list[dict]
             if edits and any(start < b and a < end for a, b in taken):
                 continue
             taken.append((start, end))
-            first = line.count(b" ", 0, start) - 1
-            found.append({"label": notice.label, "notice": notice.wording.decode(), "first_word": first,
-                          "last_word": first + line.count(b" ", start, end), "edits": edits})
+            first = line.count(" ", 0, start) - 1
+            found.append({"label": notice.label, "notice": notice.wording, "first_word": first,
+                          "last_word": first + line.count(" ", start, end), "edits": edits})
     return len(words), sorted(found, key=lambda f: (f["first_word"], f["notice"]))
 
 

@@ -163,6 +163,13 @@ def test_notices_with_edits_and_exact_places():
     assert licenses.find_notices(None, known) == (0, [])
 
 
+def test_a_changed_letter_is_one_edit_in_any_alphabet():
+    texts = ["the apache licemse", "the apache licénse", "the \u0430pache license", "ééé 語 apache license"]
+    found = [licenses.find_notices(text, licenses.notices())[1] for text in texts]
+    assert [[(s["label"], s["first_word"], s["last_word"], s["edits"]) for s in spans] for spans in found] == [
+        [("apache", 1, 2, 1)], [("apache", 1, 2, 1)], [("apache", 1, 2, 1)], [("apache", 2, 3, 0)]]
+
+
 def test_both_arc_versions_become_warc(spark, scratch):
     def archive(version, records):  # made-up captures
         fields = arc_to_warc.FIELDS[version]
