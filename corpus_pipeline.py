@@ -20,8 +20,14 @@ TOXIC = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Every other text stays, whichever language it is in. The same texts stay when no document has a language label
+    to learn from.
+    """
     model = language.fit_language_model(spark.read.parquet(f"{folder}/documents.parquet"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language.language_of(spark, F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
