@@ -39,13 +39,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 percent of its five-word shingles."""
-    groups = jaccard_join.similarity_groups(spark, docs, percent=80, words=5)
-    others = groups.filter("component_id <> id").select(F.col("id").alias("doc_id")).distinct()
-    row = "row of a document without id"
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    kept = kept.withColumn(row, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    return kept.dropDuplicates(["doc_id", row]).drop(row)
+    """Keep the document with the smallest id of each group that shares 80 percent of its five-word shingles.
+
+    Documents that share an id but not their text are told apart; of rows equal in both, one stays.
+    """
+    key = "hash of id and text"  # the same in every read of a row, so it needs no stored copy of the documents
+    known = docs.filter(F.col("doc_id").isNotNull()).withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.similarity_groups(spark, known, percent=80, words=5, id_col=key)
+    ids = known.select(F.col(key).alias("id"), "doc_id").distinct()
+    first = groups.join(ids, "id").groupBy("component_id").agg(F.min(F.struct("doc_id", "id")).alias("first"))
+    kept = known.join(first.select(F.col("first.id").alias(key)), key, "left_semi").dropDuplicates([key])
+    return kept.select(docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
         return spark.read.parquet(f"{folder}/round-{step}")
 
     def summary(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum("v"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        sums = (F.sum(c.cast("decimal(38,0)")) for c in (F.col("v"), F.xxhash64("u", "v")))
+        return tuple(edges.agg(F.count("*"), *sums).first())
 
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct(), 0)
