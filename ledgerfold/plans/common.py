@@ -92,7 +92,9 @@ def write_parsed(spark: SparkSession, messages: DataFrame, path: str, on_error:
     )
     if buckets:
         out = out.withColumn("bucket", F.when(F.col("status") == "event", id_bucket(buckets)).otherwise(F.lit(-1)))
-        write_table(out.repartition("bucket"), path, ["status", "bucket"])
+        # Rejects share one folder but not one task: their number has no bound.
+        salt = F.when(F.col("status") == "reject", F.pmod(F.xxhash64("msg_seq"), F.lit(buckets))).otherwise(F.lit(0))
+        write_table(out.repartition("bucket", salt), path, ["status", "bucket"])
     else:
         write_table(out, path, ["status"])
     events_path, rejects_path = f"{path}/status=event", f"{path}/status=reject"
