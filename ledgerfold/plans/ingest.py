@@ -155,12 +155,12 @@ def arrival_order(messages: DataFrame, spark: SparkSession, path: str, partition
 def read_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All messages of the three topics from the earliest one, with their arrival-order rank ``seq``.
 
-    The stored topics are read as a file stream (``sources.topics.file_messages``; a live job passes
+    The stored topics are read as a file stream (``sources.topics.stored_messages``; a live job passes
     ``kafka_messages``, which subscribes from the earliest offset and tolerates lost ones) until consumed, written
     as they come, then ranked by arrival. Nothing is parsed or dropped.
     """
     out = run_dir(spark, "read_topic_messages")
-    stream = topics.file_messages(spark, f"{base_dir}/{tables.MESSAGES}.parquet")
+    stream = topics.stored_messages(spark, base_dir)
     query = (stream.select("msg_seq", "topic", "msg_key", "value", "arrival_ts").writeStream.format("parquet")
              .option("path", f"{out}/consumed").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())

@@ -208,28 +208,59 @@ def generic_path_aggregation(spark: SparkSession, base_dir: str, id_path: str =
     return spark.read.parquet(f"{out}/documents")
 
 
-def chunked_running_sum(df: DataFrame, key: str, order: list[str], chunk: Column, value: str,
-                        out: str) -> DataFrame:
-    """Inclusive running sum of ``value`` per ``key`` in ``order``, robust to one key holding most rows.
+def chunked_running_sums(df: DataFrame, key: str, order: list[str], chunk: Column,
+                         sums: dict[str, str]) -> DataFrame:
+    """Inclusive running sums per ``key`` in ``order``, robust to one key holding most rows.
+
+    ``sums`` maps each new column to the column it adds up.
 
     Rows are cut into contiguous chunks (``chunk`` must grow with ``order``): chunk totals are summed per key
     over a table with one row per chunk, and the running sum inside each chunk runs per (key, chunk), so no
     task has to sort a whole hot key.
     """
     staged = df.withColumn("_chunk", chunk)
-    totals = staged.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    totals = staged.groupBy(key, "_chunk").agg(*[F.sum(v).alias(f"_total_{out}") for out, v in sums.items()])
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0))
-                            .alias("_offset"))
+    offsets = totals.select(key, "_chunk", *[F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0))
+                                             .alias(f"_offset_{out}") for out in sums])
     inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return staged.join(offsets, [key, "_chunk"]).withColumn(
-        out, F.col("_offset") + F.sum(value).over(inside)).drop("_chunk", "_offset")
+    joined = staged.join(offsets, [key, "_chunk"])
+    return joined.withColumns({out: F.col(f"_offset_{out}") + F.sum(v).over(inside) for out, v in sums.items()}).drop(
+        "_chunk", *[f"_offset_{out}" for out in sums])
+
+
+def chunked_running_sum(df: DataFrame, key: str, order: list[str], chunk: Column, value: str,
+                        out: str) -> DataFrame:
+    """Inclusive running sum of one column; see ``chunked_running_sums``."""
+    return chunked_running_sums(df, key, order, chunk, {out: value})
 
 
 # Balances are summed as decimals, so that movements which settle a receivable exactly leave exactly zero.
+# Amounts too large for this type are summed beside them as doubles, and balances they touch are doubles.
 _EXACT = "decimal(28,12)"
 
 
+def _exact(amount: Column) -> Column:
+    return amount.try_cast(_EXACT)
+
+
+def _beyond_exact(amount: Column) -> Column:
+    """The amount if the exact type can't hold it, else 0."""
+    return F.when(_exact(amount).isNull() & amount.isNotNull(), amount).otherwise(F.lit(0.0))
+
+
+def _difference(a: str, b: str) -> Column:
+    """``a`` minus ``b`` as a double: exact unless one of them has a part beyond the exact type."""
+    wide = (F.col(a).cast("double") + F.col(f"{a}_wide")) - (F.col(b).cast("double") + F.col(f"{b}_wide"))
+    narrow = (F.col(f"{a}_wide") == 0) & (F.col(f"{b}_wide") == 0)
+    return F.when(narrow, (F.col(a) - F.col(b)).cast("double")).otherwise(wide)
+
+
+def _amount_columns(name: str, amount: Column) -> dict[str, Column]:
+    """An amount as two columns that can be summed: its exact value, and what the exact type can't hold."""
+    return {name: F.coalesce(_exact(amount), F.lit(0)).cast(_EXACT), f"{name}_wide": _beyond_exact(amount)}
+
+
 def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:
     """Grant each movement the lesser of its request and what remains of the original, in arrival order.
 
@@ -237,23 +268,25 @@ def allocate_capped(spark: SparkSession, base_dir: str, chunk_seconds: int = 360
     or after it is exhausted, get no grant.
     """
     items = common.stored_items(spark, base_dir, "allocate_capped")
-    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").cast(_EXACT).alias("_orig"))
+    original = L.header_fields(items).filter(F.col("valor_original") > 0).withColumns(
+        _amount_columns("_orig", F.col("valor_original"))).select("id_recebivel", "_orig", "_orig_wide")
     tipo = F.col("tipo_evento")
     amount = F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado"))
-    requests = items.filter(tipo.isin("cancelado", "negociado")).withColumn("requested", amount.cast(_EXACT)).filter(
-        F.col("requested").isNotNull() & (F.col("requested") >= 0))
-    requests = requests.join(original.filter(F.col("_orig") > 0), "id_recebivel")
+    requests = items.filter(tipo.isin("cancelado", "negociado")).withColumn("requested", amount).filter(
+        F.col("requested") >= 0).withColumns(_amount_columns("_req", F.col("requested")))
+    requests = requests.join(original, "id_recebivel")
     order_cols = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
     requests = requests.select("*", F.col("ord.src").alias("_o1"), F.col("ord.ts").alias("_o2"),
                                F.col("ord.tie").alias("_o3"), F.col("ord.tie2").alias("_o4"))
     chunk = F.col("_o1") * F.lit(10 ** 12) + F.floor(F.unix_seconds("_o2") / F.lit(chunk_seconds))
-    cum = chunked_running_sum(requests, "id_recebivel", order_cols, chunk, "requested", "_cum")
-    granted = F.least(F.col("_cum"), F.col("_orig")) - F.least(F.col("_cum") - F.col("requested"), F.col("_orig"))
-    return cum.select(
-        "id_recebivel", "tipo_evento", "child_id", F.col("requested").cast("double").alias("requested"),
-        granted.cast("double").alias("granted"),
-        F.greatest(F.col("_orig") - F.col("_cum"), F.lit(0)).cast("double").alias("remaining_after"),
-    ).filter(F.col("granted") > 0)
+    cum = chunked_running_sums(requests, "id_recebivel", order_cols, chunk, {"_cum": "_req", "_cum_wide": "_req_wide"})
+    # What all requests up to the one before this had asked for.
+    cum = cum.withColumns({"_before": F.col("_cum") - F.col("_req"),
+                           "_before_wide": F.col("_cum_wide") - F.col("_req_wide")})
+    left = _difference("_orig", "_cum")
+    granted = F.least(F.col("requested"), F.greatest(_difference("_orig", "_before"), F.lit(0.0)))
+    return cum.select("id_recebivel", "tipo_evento", "child_id", "requested", granted.alias("granted"),
+                      F.greatest(left, F.lit(0.0)).alias("remaining_after")).filter(F.col("granted") > 0)
 
 
 _TIMELINE_ORDER = ["_o1", "_o2", "_o3", "_o4", "tipo_evento", "child_id"]
@@ -265,18 +298,17 @@ def _timeline_chunk(chunk_seconds: int) -> Column:
 
 def _timeline(spark: SparkSession, base_dir: str, chunk_seconds: int, job: str = "balance_timeline") -> DataFrame:
     items = common.stored_items(spark, base_dir, job)
-    original = L.header_fields(items).select("id_recebivel", F.col("valor_original").cast(_EXACT).alias("_orig"))
+    original = L.header_fields(items).withColumns(_amount_columns("_orig", F.col("valor_original"))).select(
+        "id_recebivel", "_orig", "_orig_wide")
     tipo = F.col("tipo_evento")
     moves = items.filter(tipo.isin("cancelado", "negociado")).select(
         "id_recebivel", "tipo_evento", "child_id", "ord_ts", F.col("ord.src").alias("_o1"),
         F.col("ord.ts").alias("_o2"), F.col("ord.tie").alias("_o3"), F.col("ord.tie2").alias("_o4"),
         F.coalesce(F.when(tipo == "cancelado", F.col("valor_cancelado")).otherwise(F.col("valor_negociado")),
-                   F.lit(0.0)).cast(_EXACT).alias("amount"))
-    cum = chunked_running_sum(moves, "id_recebivel", _TIMELINE_ORDER, _timeline_chunk(chunk_seconds), "amount",
-                              "_moved")
-    return cum.join(original, "id_recebivel", "left").withColumn(
-        "available_after", (F.coalesce(F.col("_orig"), F.lit(0)) - F.col("_moved")).cast("double")
-    ).withColumn("amount", F.col("amount").cast("double"))
+                   F.lit(0.0)).alias("amount")).withColumns(_amount_columns("_part", F.col("amount")))
+    cum = chunked_running_sums(moves, "id_recebivel", _TIMELINE_ORDER, _timeline_chunk(chunk_seconds),
+                               {"_moved": "_part", "_moved_wide": "_part_wide"})
+    return cum.join(original, "id_recebivel", "left").withColumn("available_after", _difference("_orig", "_moved"))
 
 
 def balance_timeline(spark: SparkSession, base_dir: str, chunk_seconds: int = 3600) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming jobs over a folder of stored topic messages, run until the stored stream is consumed.
 
 Each job reads the message table, one file or a folder of part files, as a file stream. ``files_per_batch`` bounds
-what one micro-batch takes, so a folder that receives hourly dumps is processed incrementally; a live deployment passes ``sources.topics.kafka_messages``.
+what one micro-batch takes, so a folder that receives hourly dumps is processed incrementally; a live deployment
+passes ``sources.topics.kafka_messages``.
 """
 
 from __future__ import annotations
@@ -16,18 +17,12 @@ from ledgerfold.streaming import windows as SW
 from ledgerfold.streaming.lifecycle import LifecycleStream, StreamRules, run_available
 
 
-def message_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    # Spark streams a single file only through a pattern; the braces make one that matches just this table.
-    table = f"{base_dir}/{{{tables.MESSAGES}}}.parquet"
-    return topics.file_messages(spark, table, max_files_per_trigger=files_per_batch)
-
-
 def run_lifecycle(spark: SparkSession, base_dir: str, rules: StreamRules, job_name: str,
                   files_per_batch: int | None = None) -> LifecycleStream:
     """Run the lifecycle stream over the stored messages until consumed; returns the finished job."""
     out = run_dir(spark, job_name)
     job = LifecycleStream(spark, f"{out}/output", tables.history(spark, base_dir), rules)
-    run_available(job, message_stream(spark, base_dir, files_per_batch), f"{out}/checkpoint")
+    run_available(job, topics.stored_messages(spark, base_dir, files_per_batch), f"{out}/checkpoint")
     return job
 
 
@@ -65,7 +60,7 @@ def window_stream_updates(spark: SparkSession, base_dir: str, size: str = SW.DEF
     Windows stay open for ``delay``, so files may be read out of order by as much without losing a group.
     """
     out = run_dir(spark, "window_stream_updates")
-    query = SW.emit_updates(message_stream(spark, base_dir, files_per_batch), f"{out}/emitted",
+    query = SW.emit_updates(topics.stored_messages(spark, base_dir, files_per_batch), f"{out}/emitted",
                             f"{out}/checkpoint", size, trigger={"availableNow": True}, delay=delay)
     query.awaitTermination()
     emitted = spark.read.parquet(f"{out}/emitted")
@@ -80,7 +75,7 @@ def late_events_dropped(spark: SparkSession, base_dir: str, size: str = "5 minut
     reads is either in the count of its window or in ``dropped``.
     """
     out = run_dir(spark, "late_events_dropped")
-    query = SW.count_with_lateness(message_stream(spark, base_dir, files_per_batch), f"{out}/emitted",
+    query = SW.count_with_lateness(topics.stored_messages(spark, base_dir, files_per_batch), f"{out}/emitted",
                                    f"{out}/checkpoint", size, lateness, trigger={"availableNow": True})
     query.awaitTermination()
     try:

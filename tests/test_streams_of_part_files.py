@@ -54,3 +54,21 @@ def test_only_one_whole_object_is_an_object(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = rows.filter(is_object_text(F.col("t"))).orderBy("i").collect()
     assert [r.i for r in found] == [0, 1]
+
+
+def test_reading_takes_a_table_stored_as_one_file(spark, data_root):
+    base = f"{data_root}/odd"
+    assert os.path.isfile(f"{base}/topic_messages.parquet")
+    assert ingest.read_topic_messages(spark, base).count() == spark.read.parquet(f"{base}/topic_messages.parquet").count()
+
+
+def test_balances_take_amounts_of_any_finite_size(spark, scratch):
+    events = [opening("r", 2e17), cancellation("r", "a", 1e17), cancellation("r", "b", 5.0), cancellation("r", "c", 1e17),
+              opening("s", 1e300), cancellation("s", "d", 1e300), cancellation("s", "e", 1.0),
+              opening("t", 10.0), cancellation("t", "f", 1e17)]
+    base = write_base(spark, f"{scratch}/tables", message_rows(events))
+    granted = {r.child_id: r.granted for r in windows.allocate_capped(spark, base).collect()}
+    assert granted == {"a": 1e17, "b": 5.0, "c": pytest.approx(1e17), "d": 1e300, "f": 10.0}
+    after = {r.child_id: r.available_after for r in windows.balance_timeline(spark, base).collect()}
+    assert after["a"] == 1e17 and after["d"] == 0 and after["f"] == pytest.approx(-1e17)
+    assert windows.overdraft_episodes(spark, base).count() > 0
