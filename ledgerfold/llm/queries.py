@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm import (
     bpe,
     decontaminate,
+    importance,
     jaccard_join,
     language,
     licenses,
@@ -112,3 +113,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     links = vector_links.vector_links(spark, table(spark, folder, "embeddings"))
     return links.select(F.col("id").alias("vec_id"), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to read like the benchmark items, with every document's weight and score."""
+    drawn = importance.resample(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
