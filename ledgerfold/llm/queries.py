@@ -16,6 +16,7 @@ from ledgerfold.llm import (
     importance,
     jaccard_join,
     language,
+    language_model,
     licenses,
     sharding,
     token_files,
@@ -119,3 +120,13 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn to read like the benchmark items, with every document's weight and score."""
     drawn = importance.resample(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return drawn.withColumnRenamed("id", "doc_id")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 chance of every document, by word counts and by a trained network. Fold 1 of 5 is held out."""
+    docs = table(spark, folder, "documents")
+    seen = docs.filter(_fold(5) != 1)
+    model = language_model.train(spark, language_model.count_model(spark, seen), seen)
+    scored = language_model.text_likelihoods(spark, docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
