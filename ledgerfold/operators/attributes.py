@@ -33,8 +33,16 @@ def path_field(path: str) -> str:
 
 def text_map(value: Column) -> Column:
     """Every top-level field as text: strings unquoted, other values as compact JSON, JSON null as null."""
-    return F.from_json(value, "map<string,string>", {"allowSingleQuotes": "false",
-                                                     "allowNonNumericNumbers": "false"})
+    return last_values(F.from_json(value, "map<string,string>", {"allowSingleQuotes": "false",
+                                                                 "allowNonNumericNumbers": "false"}))
+
+
+def last_values(fields: Column) -> Column:
+    """The map without earlier values of a repeated field name, which JSON allows and a map must not have."""
+    keys = F.map_keys(fields)
+    last = F.filter(F.map_entries(fields),
+                    lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
 
 
 def extract_keys(messages: DataFrame, id_path: str = "$.id_recebivel", sort_path: str = "$.tipo_evento") -> DataFrame:
@@ -59,7 +67,7 @@ def encode_attributes(keyed: DataFrame, id_field: str = "id_recebivel", sort_fie
 
     Nulls, objects and arrays are tagged S; JSON null is the text 'null'. A missing sort value is 'unknown'.
     """
-    kinds = F.transform_values(F.from_json(F.col("raw"), "map<string,variant>"),
+    kinds = F.transform_values(last_values(F.from_json(F.col("raw"), "map<string,variant>")),
                                lambda k, v: F.schema_of_variant(v))
     staged = keyed.select("msg_seq", "key", F.coalesce("sort_key", F.lit("unknown")).alias("sort_key"),
                           F.explode("attrs").alias("name", "_text"), kinds.alias("_kinds"))

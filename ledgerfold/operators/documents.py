@@ -22,8 +22,14 @@ def document_columns(writes: DataFrame) -> list[str]:
     return [c for c in writes.columns if c not in ("id_recebivel", "write_id", "written_at")]
 
 
-def current_replace(writes: DataFrame) -> DataFrame:
-    """Each write replaces the whole document: the newest write per id (by written_at, then write_id) wins."""
+def current_replace(writes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each write replaces the whole document: the newest write per id (by written_at, then write_id) wins.
+
+    With ``columns``, only these document columns are kept: the row is taken as one value, so a column that a
+    caller drops later would still be read and shuffled.
+    """
+    if columns is not None:
+        writes = writes.select("id_recebivel", "write_id", *columns, "written_at")
     cols = [c for c in writes.columns if c != "id_recebivel"]
     out = latest(writes, ["id_recebivel"], WRITE_ORDER, cols)
     return out.select("id_recebivel", "write_id", *[c for c in cols if c not in ("write_id", "written_at")],

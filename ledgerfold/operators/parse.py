@@ -9,25 +9,18 @@ from pyspark.sql import types as T
 from ledgerfold.functions.numbers import lenient_double, lenient_int
 from ledgerfold.schemas import AMOUNT_FIELDS, CODE_FIELDS, EVENT_FIELDS, UNKNOWN_TYPE
 
-CORRUPT = "_corrupt_record"
-
-# Every field is read as text first, so that amounts and codes sent as JSON text are not lost; the lenient
-# readers then type them. Non-string JSON values keep their JSON text.
-_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
-                            + [T.StructField(CORRUPT, T.StringType())])
+KEY = "id_recebivel"
 
 # Strict JSON: no single quotes, no NaN or Infinity, no comments.
 _JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
 }
 
-# The receivable id must be a JSON string: its value starts with an unescaped quote.
-_ID_IS_STRING = r'"id_recebivel"\s*:\s*"'
+
+_OBJECT_START, _OBJECT_END = r"^[ \t\r\n]*\{", r"\}[ \t\r\n]*$"
 
 
 class RejectedMessages(Exception):
@@ -35,27 +28,30 @@ class RejectedMessages(Exception):
 
 
 def parse_text_fields(value: Column, extra: tuple[str, ...] = ()) -> Column:
-    """The message as a struct of the 16 event fields (and any ``extra`` fields) as text, plus the corrupt-record
-    marker."""
-    schema = _TEXT_SCHEMA
-    if extra:
-        schema = T.StructType([*_TEXT_SCHEMA.fields[:-1], *[T.StructField(f, T.StringType()) for f in extra],
-                               _TEXT_SCHEMA.fields[-1]])
-    return F.from_json(value, schema, _JSON_OPTIONS)
+    """The message as a struct of the 16 event fields (and any ``extra`` fields); null unless it is one JSON object.
+
+    Every field is read as text first, so that amounts and codes sent as JSON text are not lost; the lenient readers
+    then type them. Non-string JSON values keep their JSON text. Only the receivable id keeps its type, since it must
+    be a string. The text is parsed once, in an array before an empty object: so nothing else can follow it.
+    """
+    fields = [T.StructField(f, T.VariantType() if f == KEY else T.StringType()) for f in [*EVENT_FIELDS, *extra]]
+    found = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T.ArrayType(T.StructType(fields)), _JSON_OPTIONS)
+    return F.when(value.rlike(_OBJECT_START) & value.rlike(_OBJECT_END) & (F.size(found) == 2), found[0])
+
+
+def key_text(parsed: Column) -> Column:
+    """The receivable id of a parsed message, null unless it was sent as a string."""
+    key = parsed[KEY]
+    return F.when(F.schema_of_variant(key) == "STRING", F.try_variant_get(key, "$", "string"))
 
 
 def is_object_text(value: Column) -> Column:
     """True when ``value`` is exactly one JSON object, white space around it allowed.
 
-    As the only element of an array, an object can't be followed by anything else.
+    In an array of two elements, nothing can stand between the object and the empty one after it.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return value.rlike(r"^[ \t\r\n]*\{") & value.rlike(r"\}[ \t\r\n]*$") & F.coalesce(alone, F.lit(False))
-
-
-def is_whole_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one complete JSON object and was parsed as one."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_object_text(value)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",{}]"))) == 2
+    return value.rlike(_OBJECT_START) & value.rlike(_OBJECT_END) & F.coalesce(alone, F.lit(False))
 
 
 def typed_event_columns(parsed: Column) -> list[Column]:
@@ -69,6 +65,8 @@ def typed_event_columns(parsed: Column) -> list[Column]:
             cols.append(lenient_int(text).alias(f))
         elif f == "tipo_evento":
             cols.append(F.coalesce(text, F.lit(UNKNOWN_TYPE)).alias(f))
+        elif f == KEY:
+            cols.append(key_text(parsed).alias(f))
         else:
             cols.append(text.alias(f))
     return cols
@@ -79,10 +77,8 @@ def classify(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     parsed = parse_text_fields(F.col("value"), extra)
     staged = messages.withColumn("_p", parsed)
     p = F.col("_p")
-    id_text = p["id_recebivel"]
-    reason = (F.when(~is_whole_object(F.col("value"), p), F.lit("malformed"))
-              .when(id_text.isNull() | (id_text == "") | ~F.col("value").rlike(_ID_IS_STRING),
-                    F.lit("missing_id")))
+    reason = (F.when(p.isNull(), F.lit("malformed"))
+              .when(F.coalesce(key_text(p), F.lit("")) == "", F.lit("missing_id")))
     return staged.withColumn("_reason", reason)
 
 

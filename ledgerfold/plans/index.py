@@ -12,13 +12,16 @@ from ledgerfold.plans import common
 from ledgerfold.session import run_dir
 from ledgerfold.sources import tables
 
+MONEY = ["valor_original", "valor_disponivel", "valor_total_cancelado", "valor_total_negociado"]
+
+
 class ReconciliationFailed(Exception):
     """Raised by a reconciliation run asked to fail when any document is inconsistent."""
 
 
-def current_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current documents when each write replaces the whole document."""
-    return D.current_replace(tables.index_writes(spark, base_dir))
+def current_documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current documents when each write replaces the whole document; with ``columns``, only these and the key."""
+    return D.current_replace(tables.index_writes(spark, base_dir), list(columns) or None)
 
 
 def current_documents_replace(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def document_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_window_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window bounds of every current document in epoch milliseconds, with the unit its writer used."""
-    return D.normalize_window_units(current_documents(spark, base_dir))
+    return D.normalize_window_units(current_documents(spark, base_dir, "window_start", "window_end"))
 
 
 def conform_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,45 +85,45 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def portfolio_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.portfolio_totals(current_documents(spark, base_dir))
+    return RP.portfolio_totals(current_documents(spark, base_dir, *MONEY))
 
 
 def portfolio_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.portfolio_means(current_documents(spark, base_dir))
+    return RP.portfolio_means(current_documents(spark, base_dir, "valor_disponivel", "quantidade_eventos"))
 
 
 def distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.distinct_ids(current_documents(spark, base_dir))
+    return RP.distinct_ids(current_documents(spark, base_dir, "id_pagamento"))
 
 
 def distinct_ids_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.distinct_ids_approx(current_documents(spark, base_dir))
+    return RP.distinct_ids_approx(current_documents(spark, base_dir, "id_pagamento"))
 
 
 def overdrawn_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.overdrawn(current_documents(spark, base_dir)).select(
-        "id_recebivel", "valor_original", "valor_disponivel", "valor_total_cancelado", "valor_total_negociado")
+    return RP.overdrawn(current_documents(spark, base_dir, *MONEY)).select("id_recebivel", *MONEY)
 
 
 def documents_with_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.with_cancellations(current_documents(spark, base_dir)).select(
-        "id_recebivel", "quantidade_cancelamentos", "valor_total_cancelado", "cancelamentos")
+    shown = ["quantidade_cancelamentos", "valor_total_cancelado", "cancelamentos"]
+    return RP.with_cancellations(current_documents(spark, base_dir, *shown)).select("id_recebivel", *shown)
 
 
 def latest_documents(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return RP.latest_documents(current_documents(spark, base_dir), k)
+    return RP.latest_documents(current_documents(spark, base_dir, "ultima_atualizacao", "valor_disponivel"), k)
 
 
 def first_documents(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    return RP.first_documents(current_documents(spark, base_dir), n)
+    return RP.first_documents(current_documents(spark, base_dir, "valor_disponivel"), n)
 
 
 def payment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.payment_totals(current_documents(spark, base_dir))
+    return RP.payment_totals(current_documents(spark, base_dir, "id_pagamento", "valor_original", "valor_disponivel"))
 
 
 def portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.portfolio_report(current_documents(spark, base_dir), common.current_history(spark, base_dir))
+    docs = current_documents(spark, base_dir, "id_pagamento", "quantidade_eventos", *MONEY)
+    return RP.portfolio_report(docs, common.current_history(spark, base_dir))
 
 
 def history_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +149,7 @@ def pair_with_history(spark: SparkSession, base_dir: str, ids: list[str] | None
 
 def documents_without_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current documents whose receivable has no history item at all."""
-    docs = current_documents(spark, base_dir)
+    docs = current_documents(spark, base_dir, "valor_disponivel")
     hist = tables.history(spark, base_dir).select("id_recebivel")
     return docs.join(hist, "id_recebivel", "left_anti").select("id_recebivel", "valor_disponivel", "written_at")
 
@@ -228,10 +231,9 @@ def reconcile_selected_ids(spark: SparkSession, base_dir: str, ids: list[str] |
 def index_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receivables whose indexed document differs from a fresh fold of history and messages."""
     from ledgerfold.plans.lifecycle import lifecycle_backfill
-    current = current_documents(spark, base_dir)
+    money, counts = MONEY, ["quantidade_eventos", "quantidade_cancelamentos", "quantidade_negociacoes"]
+    current = current_documents(spark, base_dir, *money, *counts)
     fresh = lifecycle_backfill(spark, base_dir)
-    money = ["valor_original", "valor_disponivel", "valor_total_cancelado", "valor_total_negociado"]
-    counts = ["quantidade_eventos", "quantidade_cancelamentos", "quantidade_negociacoes"]
     a = current.select("id_recebivel", *[F.col(c).alias(f"i_{c}") for c in money + counts],
                        F.lit(True).alias("_i"))
     b = fresh.select("id_recebivel", *[F.col(c).alias(f"f_{c}") for c in money + counts], F.lit(True).alias("_f"))
@@ -254,7 +256,8 @@ def index_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product code and modality: documents, original and available sums, overdrawn count, mean events."""
-    docs = current_documents(spark, base_dir)
+    docs = current_documents(spark, base_dir, "codigo_produto", "modalidade", "valor_original", "valor_disponivel",
+                             "quantidade_eventos")
     return docs.groupBy("codigo_produto", "modalidade").agg(
         F.count(F.lit(1)).alias("documents"),
         F.coalesce(F.sum("valor_original"), F.lit(0.0)).alias("sum_original"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import re
 import sys
 
 import pytest
@@ -99,11 +100,22 @@ def test_fold_runs_without_python(spark, data_root):
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
 
 
-def test_report_scans_only_the_columns_it_needs(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    plan = plan_text(index.portfolio_totals(spark, base))
-    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert "cancelamentos" not in schema and "negociacoes" not in schema and "ultima_atualizacao" not in schema
+def scanned_columns(df) -> int:
+    """How many columns the only scan of a plan reads."""
+    scans = [line for line in df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+        if "Scan parquet" in line and "Output" in line]
+    assert len(scans) == 1
+    return int(re.search(r"Output \[(\d+)\]", scans[0])[1])
+
+
+@pytest.mark.parametrize("job,columns", [
+    (index.portfolio_totals, 7), (index.portfolio_means, 5), (index.distinct_ids, 4), (index.distinct_ids_approx, 4),
+    (index.overdrawn_documents, 7), (index.latest_documents, 5), (index.first_documents, 4),
+    (index.payment_totals, 6), (index.normalize_window_units, 5), (index.product_totals, 8)])
+def test_reports_scan_only_the_columns_they_need(spark, data_root, job, columns):
+    # The key, what orders the writes (time and id), and what the report shows.
+    assert scanned_columns(job(spark, os.path.join(data_root, "sf0.001"))) == columns
 
 
 def test_history_lookup_filter_reaches_the_scan(spark, data_root):
