@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import lenient_double
+from ledgerfold.schemas import AMOUNT_FIELDS
 
 TOLERANCE = 0.01
 
@@ -23,19 +24,24 @@ PROFILE_COLUMNS = ["events", "openings", "cancellations", "negotiations", "origi
 
 def history_profile(current_items: DataFrame) -> DataFrame:
     """Per receivable: item counts by exact type, the last opening's original amount and the movement sums."""
+    amounts = [lenient_double(F.col("attrs")[c]).alias(c) for c in AMOUNT_FIELDS]
+    return item_profile(current_items.select("id_recebivel", "tipo_evento", *amounts,
+                                             F.struct("written_at", "batch_id").alias("ord")))
+
+
+def item_profile(items: DataFrame) -> DataFrame:
+    """The same profile from upserted items, whose amounts are typed and whose order is ``ord``."""
     tipo = F.col("tipo_evento")
-    attrs = F.col("attrs")
-    order = F.struct(F.col("written_at"), F.col("batch_id"))
 
     def amount(name: str) -> Column:
-        return F.coalesce(lenient_double(attrs[name]), F.lit(0.0))
+        return F.coalesce(F.col(name), F.lit(0.0))
 
-    return current_items.groupBy("id_recebivel").agg(
+    return items.groupBy("id_recebivel").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(tipo == "agendado").alias("openings"),
         F.count_if(tipo == "cancelado").alias("cancellations"),
         F.count_if(tipo == "negociado").alias("negotiations"),
-        F.max_by(lenient_double(attrs["valor_original"]), F.when(tipo == "agendado", order)).alias("original"),
+        F.max_by("valor_original", F.when(tipo == "agendado", F.col("ord"))).alias("original"),
         F.coalesce(F.sum(F.when(tipo == "cancelado", amount("valor_cancelado"))), F.lit(0.0)).alias("cancelled_sum"),
         F.coalesce(F.sum(F.when(tipo == "negociado", amount("valor_negociado"))), F.lit(0.0)).alias("negotiated_sum"),
     )

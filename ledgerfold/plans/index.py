@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import documents as D
@@ -14,6 +14,8 @@ from ledgerfold.sources import tables
 
 MONEY = ["valor_original", "valor_disponivel", "valor_total_cancelado", "valor_total_negociado"]
 
+COUNTS = ["quantidade_eventos", "quantidade_cancelamentos", "quantidade_negociacoes"]
+
 
 class ReconciliationFailed(Exception):
     """Raised by a reconciliation run asked to fail when any document is inconsistent."""
@@ -228,25 +230,29 @@ def reconcile_selected_ids(spark: SparkSession, base_dir: str, ids: list[str] |
     return saved
 
 
+def drifted() -> Column:
+    """Whether the amounts or counts of an indexed document (``i_`` columns) and a fresh one (``f_``) differ."""
+    differs = F.lit(False)
+    for c in MONEY:
+        differs = differs | (F.abs(F.coalesce(F.col(f"i_{c}"), F.lit(0.0)) - F.coalesce(F.col(f"f_{c}"), F.lit(0.0)))
+                             > F.lit(0.01))
+    for c in COUNTS:
+        differs = differs | ~F.col(f"i_{c}").eqNullSafe(F.col(f"f_{c}"))
+    return differs
+
+
 def index_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receivables whose indexed document differs from a fresh fold of history and messages."""
     from ledgerfold.plans.lifecycle import lifecycle_backfill
-    money, counts = MONEY, ["quantidade_eventos", "quantidade_cancelamentos", "quantidade_negociacoes"]
-    current = current_documents(spark, base_dir, *money, *counts)
+    current = current_documents(spark, base_dir, *MONEY, *COUNTS)
     fresh = lifecycle_backfill(spark, base_dir)
-    a = current.select("id_recebivel", *[F.col(c).alias(f"i_{c}") for c in money + counts],
+    a = current.select("id_recebivel", *[F.col(c).alias(f"i_{c}") for c in MONEY + COUNTS],
                        F.lit(True).alias("_i"))
-    b = fresh.select("id_recebivel", *[F.col(c).alias(f"f_{c}") for c in money + counts], F.lit(True).alias("_f"))
+    b = fresh.select("id_recebivel", *[F.col(c).alias(f"f_{c}") for c in MONEY + COUNTS], F.lit(True).alias("_f"))
     both = a.join(b, "id_recebivel", "full_outer")
-    differs = F.lit(False)
-    for c in money:
-        differs = differs | (F.abs(F.coalesce(F.col(f"i_{c}"), F.lit(0.0)) - F.coalesce(F.col(f"f_{c}"), F.lit(0.0)))
-                             > F.lit(0.01))
-    for c in counts:
-        differs = differs | ~F.col(f"i_{c}").eqNullSafe(F.col(f"f_{c}"))
     kind = (F.when(F.col("_i").isNull(), F.lit("missing_document"))
             .when(F.col("_f").isNull(), F.lit("missing_fold"))
-            .when(differs, F.lit("differs")))
+            .when(drifted(), F.lit("differs")))
     return both.select("id_recebivel", kind.alias("kind"),
                        F.col("i_valor_disponivel").alias("index_available"),
                        F.col("f_valor_disponivel").alias("fresh_available"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators import attributes as A
 from ledgerfold.operators import history as H
+from ledgerfold.operators import offsets
 from ledgerfold.operators import parse as PZ
 from ledgerfold.plans import common
 from ledgerfold.schemas import EVENT_FIELDS, ITEM_FIELDS
@@ -118,6 +119,11 @@ def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.filter(F.col("copies") > 1)
 
 
+def partition_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition, which positions were consumed, lost or delivered again."""
+    return offsets.partition_audit(tables.read_table(spark, base_dir, tables.MESSAGES), tables.routes(spark, base_dir))
+
+
 def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route each parsed event to its type's topic as JSON keyed by receivable id, and write the topics."""
     events, _ = common.parsed_messages(spark, base_dir)

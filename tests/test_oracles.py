@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from ledgerfold.plans import index, index_sql, ingest, lifecycle, lifecycle_sql, windows, windows_sql
+from ledgerfold.plans import index, index_sql, ingest, lifecycle, lifecycle_sql, repair, upkeep_sql, windows, windows_sql
 from ledgerfold.plans.common import parsed_messages
 from ledgerfold.streaming import jobs as streams
 
@@ -99,6 +99,8 @@ CASES = [
     ("conform_documents", index.conform_documents, index_sql.CONFORM_DOCUMENTS_SQL, ID),
     ("conform_rejects", index.conform_rejects, index_sql.CONFORM_REJECTS_SQL, ID),
     ("index_drift", index.index_drift, windows_sql.INDEX_DRIFT_SQL, ID),
+    ("partition_audit", ingest.partition_audit, upkeep_sql.PARTITION_AUDIT_SQL, ["topic", "topic_partition"]),
+    ("repair_index", repair.repair_index, upkeep_sql.REPAIR_INDEX_SQL, ID),
 ]
 
 
