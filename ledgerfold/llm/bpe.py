@@ -11,16 +11,21 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerfold.llm.text import row_slices
 
 _SPACE = regex.compile(r"\p{White_Space}+")
+_SLICE = 1 << 20
 
 
 def _byte_letters() -> dict[int, str]:
@@ -105,38 +110,56 @@ def _loaded(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
-def token_ids(spark: SparkSession, text: Column, vocabulary_file: str) -> Column:
-    """The token ids of each text as an array; empty for null texts and texts without tokens."""
+def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str, results: dict[str, str],
+            values: Callable[[WordBpe, list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """``docs`` without its text column but with ``results``, computed from the token ids of a slice of texts at a time.
+
+    Encoding and decoding share one Python worker and its vocabulary, and only a slice's results are held at once.
+    """
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
+    kept = [c for c in docs.columns if c not in (text_col, *results)]
+    names = [*kept, *results]
+    input_columns = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("text to encode"))
 
-    @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(shared.value)
-        for texts in columns:
-            rows = [bpe.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        for batch in batches:
+            texts = batch.column(len(kept))
+            for rows in row_slices(texts, size=_SLICE):
+                new = values(bpe, [bpe.encode(t.as_py() or "") for t in texts[rows]])
+                yield pa.RecordBatch.from_arrays([*(batch.column(k)[rows] for k in range(len(kept))), *new], names)
         bpe.known = {}
 
-    return encode(text)
+    schema = T.StructType([*input_columns.schema.fields[:-1], *T.StructType.fromDDL(
+        ", ".join(f"`{c}` {kind}" for c, kind in results.items())).fields])
+    return input_columns.mapInArrow(encode, schema)
 
 
-def decoded_text(spark: SparkSession, ids: Column, vocabulary_file: str) -> Column:
-    """The text that an array of token ids stands for; empty for a null or empty array."""
-    with open(vocabulary_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str = "text",
+              ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
+    """``docs`` with its texts replaced by their token ids and the text these decode to; other columns stay.
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        bpe = _loaded(shared.value)
-        return pa.array([bpe.decode(x.values.to_numpy()) if x.is_valid else "" for x in lists], pa.string())
+    Both are empty for null texts and texts without tokens.
+    """
+    def values(bpe: WordBpe, rows: list[np.ndarray]) -> list[pa.Array]:
+        ends = pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32))
+        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows))), pa.array(map(bpe.decode, rows), pa.string())]
 
-    return decode(ids)
+    return _sliced(spark, docs, vocabulary_file, text_col, {ids_col: "array<int>", decoded_col: "string"}, values)
 
 
-def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str = "text",
-              ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
-    """``docs`` with its texts' token ids and the text they decode to; other columns stay as they are."""
-    encoded = docs.withColumn(ids_col, token_ids(spark, F.col(text_col), vocabulary_file))
-    return encoded.withColumn(decoded_col, decoded_text(spark, F.col(ids_col), vocabulary_file))
+def token_digests(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with its texts replaced by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, to compare tokenizers by.
+
+    The first digest is over the decimal ids joined by spaces, the second over the decoded text.
+    """
+    def digests(texts: Iterator[str]) -> pa.Array:
+        return pa.array([sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in texts], pa.string())
+
+    def values(bpe: WordBpe, rows: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array([len(ids) for ids in rows], pa.int64()), digests(" ".join(map(str, ids.tolist())) for ids in rows),
+                digests(map(bpe.decode, rows))]
+
+    return _sliced(spark, docs, vocabulary_file, text_col,
+                   {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, values)

@@ -70,10 +70,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def word_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of every document's word-level byte-pair encoding and of the text it decodes to."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = bpe.tokenized(spark, table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.token_digests(spark, table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

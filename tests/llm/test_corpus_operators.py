@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,21 @@ def test_word_encoding_equals_the_tokenizers_library(tokenizer_dir):
         assert ours.decode(ours.encode(text)) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_tokenized_tables_equal_the_tokenizers_library(spark, tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(bpe, "_SLICE", 50)  # many slices
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    theirs, texts = Tokenizer.from_file(path), [*ODD_TEXTS, None]
+    table = docs(spark, texts).withColumn("decoded", F.lit("old"))
+    found, digests = (f(spark, table, path).orderBy("doc_id").collect() for f in (bpe.tokenized, bpe.token_digests))
+    for text, row, digest in zip(texts, found, digests, strict=True):
+        ids = theirs.encode(text or "", add_special_tokens=False).ids
+        decoded = theirs.decode(ids, skip_special_tokens=False)
+        assert (row.token_ids, row.decoded, row.score) == (ids, decoded, "x")
+        assert (digest.n_tokens, digest.ids_sha256) == (len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest())
+        assert digest.decoded_sha256 == sha256(decoded.encode()).hexdigest() and digest.decoded == "old"
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(5)
     for numbers in ([], [0], [7], [0, 0, 0], np.sort(rng.integers(0, 10**9, 5000)), np.arange(3000)):
