@@ -61,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.tokenized(spark, docs.select("doc_id", "text"), vocabulary).drop("text")
+    return bpe.tokenized(spark, docs.select("doc_id", "text"), vocabulary)
 
 
 STAGES = [
