@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.functions.times import parse_rfc3339
-from ledgerfold.operators.parse import classify, parse_events
+from ledgerfold.operators.parse import classify, key_text, parse_events
 
 DEFAULT_SIZE = "15 seconds"
 
@@ -25,7 +25,7 @@ def arrival_window_counts(messages: DataFrame, size: str = DEFAULT_SIZE, delay:
     """
     staged = classify(messages.withWatermark("arrival_ts", delay))
     valid = F.col("_reason").isNull()
-    key = F.when(valid, F.col("_p")["id_recebivel"]).alias("id_recebivel")
+    key = F.when(valid, key_text(F.col("_p"))).alias("id_recebivel")
     grouped = staged.groupBy(key, F.window("arrival_ts", size).alias("_w")).agg(
         F.count_if(valid).alias("event_count"))
     return grouped.filter(F.col("event_count") > 0).select(
