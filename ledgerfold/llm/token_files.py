@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -131,17 +132,21 @@ class ChunkEncoder:
     A chunk is white space and the run of other characters after it. The tokenizer never joins a character with a
     space or line break that follows it, so chunks encode alike wherever they stand. Other white space may be
     joined with what follows; texts that hold any go to the tokenizer whole.
+
+    Chunks are remembered in two generations. When the new one is full, the old one is dropped and the new one takes
+    its place, so chunks that keep coming stay known.
     """
 
     _CHUNK = regex.compile(r"[ \n]*[^ \n]+|[ \n]+")
     _OTHER_SPACE = regex.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
         self.remember = remember
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
@@ -150,10 +155,12 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         chunks = self._CHUNK.findall(text)
-        distinct = set(chunks)
-        new = [c for c in distinct if c not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, list(distinct)
+        missing = set(chunks).difference(self.known)
+        if len(self.known) + len(missing) > self.remember:
+            self.known, self.older, missing = {}, self.known, set(chunks)
+        again = missing & self.older.keys()
+        self.known.update((c, self.older[c]) for c in again)
+        new = list(missing - again)
         if new:
             self.known.update(zip(new, self._bytes(new), strict=True))
             self.known.update((c, None) for c in new if self._OTHER_SPACE.search(c))
@@ -163,6 +170,12 @@ class ChunkEncoder:
             return self._bytes([text])[0]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkEncoder:
+    """The worker's encoder, kept from task to task with what it remembers."""
+    return ChunkEncoder(definition)
+
+
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write every document's token ids, closed by ``end_id``, in ascending id order; returns the list of files.
@@ -175,7 +188,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
         shared = spark.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(shared.value)
+        encoder = _encoder(shared.value)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         names, ids, size, number = [], [], 0, 0
 
@@ -216,17 +229,16 @@ def read_documents(files: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 with reading(row["path"]) as raw:
                     file = TokenFile(raw)
-                    ends = file.ends.all().astype(np.int64)
-                    names, begin = file.document_ids(), np.append(0, ends[:-1])
-                    for i in range(0, len(ends), 1000):
-                        start = int(begin[i])
-                        ids = file.tokens(start, int(ends[i:i + 1000][-1])).astype("<u4")
-                        sums = [zlib.crc32(ids[a - start:b - start].tobytes())
-                                for a, b in zip(begin[i:i + 1000], ends[i:i + 1000], strict=True)]
+                    names, start = file.document_ids(), 0
+                    for i in range(0, len(names), 1000):
+                        ends = np.array([start, *map(file.ends.select, range(i, min(i + 1000, len(names))))])
+                        ids = file.tokens(start, int(ends[-1])).astype("<u4")
+                        sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends - start, ends[1:] - start)]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(names[i:i + 1000], pa.int64()), pa.array(begin[i:i + 1000] + row["before"]),
-                             pa.array((ends - begin)[i:i + 1000]), pa.array(sums, pa.int64())],
+                            [pa.array(names[i:i + 1000], pa.int64()), pa.array(ends[:-1] + row["before"]),
+                             pa.array(np.diff(ends)), pa.array(sums, pa.int64())],
                             ["id", "start", "n_tokens", "ids_crc32"])
+                        start = int(ends[-1])
 
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = files.withColumn("before", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

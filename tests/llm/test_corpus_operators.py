@@ -161,6 +161,17 @@ def test_token_files_hold_every_document(spark, tokenizer_dir, scratch):
         start += len(ids)
 
 
+def test_chunks_are_remembered_and_forgotten(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        ours = token_files.ChunkEncoder(f.read(), remember=12)
+    rng = random.Random(7)
+    for text in [prose(rng, [*ENGLISH, *GERMAN], rng.randrange(30)) for _ in range(60)] + ODD_TEXTS:
+        got = np.frombuffer(ours.encode(text), f"<u{ours.width}").tolist()
+        assert got == ours.tokenizer.encode(text, add_special_tokens=False).ids
+        # A text's own chunks stay while it is encoded, however many they are.
+        assert len(ours.known) <= max(12, len(ours._CHUNK.findall(text)))
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rng = random.Random(6)
     texts = ["copy " * 20] * 700 + [prose(rng, ENGLISH, rng.randrange(60)) for _ in range(1300)] + [None, ""]
