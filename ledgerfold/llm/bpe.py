@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerfold.llm.recent import Recent
 from ledgerfold.llm.text import row_slices
 
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -38,7 +39,7 @@ def _byte_letters() -> dict[int, str]:
 class WordBpe:
     """Encoder and decoder for a vocabulary with word-end marks, built from the vocabulary file's text."""
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 400_000):
         spec = json.loads(definition)
         model = spec["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
@@ -51,8 +52,7 @@ class WordBpe:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
+        self.known = Recent(remember)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to one word's symbols, lowest rank first, leftmost first among equals."""
@@ -91,11 +91,7 @@ class WordBpe:
             # Letters are lower-cased one by one, so a capital sigma never becomes the word-final form.
             part = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
             words = self.words.findall(_SPACE.sub(" ", part).lower())
-            distinct = set(words)
-            new = [w for w in distinct if w not in self.known]
-            if len(new) + len(self.known) > self.remember:
-                self.known, new = {}, distinct
-            for word in new:
+            for word in self.known.missing(set(words)):
                 self.known[word] = self._word(word)
             out += map(self.known.__getitem__, words)
         return np.frombuffer(b"".join(out), np.int32)
@@ -129,7 +125,6 @@ def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col
             for rows in row_slices(texts, size=_SLICE):
                 new = values(bpe, [bpe.encode(t.as_py() or "") for t in texts[rows]])
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[rows] for k in range(len(kept))), *new], names)
-        bpe.known = {}
 
     schema = T.StructType([*input_columns.schema.fields[:-1], *T.StructType.fromDDL(
         ", ".join(f"`{c}` {kind}" for c, kind in results.items())).fields])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.files import new_name, reading, writing
+from ledgerfold.llm.recent import Recent
 
 _EVERY = 256  # a position is kept for each 256th number
 _PER_FILE = 1 << 25  # token ids after which a new file begins
@@ -132,22 +133,17 @@ class ChunkEncoder:
     A chunk is white space and the run of other characters after it. The tokenizer never joins a character with a
     space or line break that follows it, so chunks encode alike wherever they stand. Other white space may be
     joined with what follows; texts that hold any go to the tokenizer whole.
-
-    Chunks are remembered in two generations. When the new one is full, the old one is dropped and the new one takes
-    its place, so chunks that keep coming stay known.
     """
 
     _CHUNK = regex.compile(r"[ \n]*[^ \n]+|[ \n]+")
     _OTHER_SPACE = regex.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
 
-    def __init__(self, definition: str, remember: int = 200_000):
+    def __init__(self, definition: str, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-        self.remember = remember
+        self.known = Recent(remember)
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -155,12 +151,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         chunks = self._CHUNK.findall(text)
-        missing = set(chunks).difference(self.known)
-        if len(self.known) + len(missing) > self.remember:
-            self.known, self.older, missing = {}, self.known, set(chunks)
-        again = missing & self.older.keys()
-        self.known.update((c, self.older[c]) for c in again)
-        new = list(missing - again)
+        new = self.known.missing(set(chunks))
         if new:
             self.known.update(zip(new, self._bytes(new), strict=True))
             self.known.update((c, None) for c in new if self._OTHER_SPACE.search(c))
