@@ -9,15 +9,16 @@ signatures taken from the first few shingles of each set in one fixed order, com
 * large sets emit single shingles, which act as inverted lists.
 
 The size that separates them is chosen by cost from the sizes at hand. Sets just above the boundary emit both.
-In a signature's list every class is first compared with one hub. Only lists that still hold several components
-are compared further, and only across components, so a large group of near copies costs a comparison per member,
-not one per pair. All comparisons are exact, on the texts themselves.
+In a signature's list every class is first compared with one hub. Lists that still hold several components after
+that are split by what their members do not have in common, until they are short (see ``_split``), so a large group
+of loosely alike texts costs a few comparisons per member, not one per pair. All comparisons are exact, on the
+texts themselves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from ledgerfold.session import run_dir
 
 _COMMON = 8  # a shingle in more classes than this goes to the end of the order ...
 _MOST_COMMON = 1_000_000  # ... unless more shingles than this would: then the bar is raised
+_SHORT = 16  # the members of a crowd of up to this many are compared one by one
+_CENTRE_OF = 9  # texts from which a crowd's typical set is made
 
 
 def _overlap(size: int | np.ndarray, percent: int):
@@ -108,6 +111,42 @@ def _possible(percent: int):
     return run
 
 
+def _typical_set(words: int, table: bytes):
+    """The shingles that most of a crowd's chosen texts have."""
+    def run(texts: pa.Table) -> pa.Table:
+        sets = [row for part in texts.column("text").chunks
+                for row in distinct_sets(*shingles(*word_hashes(part, table), words))]
+        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        centre = values[2 * counts > len(sets)].astype(np.int64)
+        return pa.table({"crowd": texts.column("crowd")[:1], "centre": pa.array([centre], pa.list_(pa.int64()))})
+    return run
+
+
+def _differences(percent: int, words: int, table: bytes):
+    """Where each text departs from its crowd's typical set, as keys of smaller crowds, and how far it does.
+
+    ``far`` orders the members: two of them can only be linked without a common departure if theirs add up to 0 or
+    less. Of ``d`` departures, a linked text shares all but ``most``, so the first ``most`` + 1 are enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch.column("text")):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                sets = distinct_sets(*shingles(*word_hashes(part.column("text"), table), words))
+                far, keys = [], []
+                crowds = part.column("crowd").to_numpy().view(np.uint64)
+                for row, crowd, centre in zip(sets, crowds, part.column("centre"), strict=True):
+                    n = len(row)
+                    apart = np.setxor1d(row, centre.values.to_numpy().view(np.uint64), assume_unique=True)
+                    most = (100 - percent) * (n + 100 * n // percent) // (100 + percent)
+                    far.append((100 + percent) * len(apart) - (100 - percent) * n)
+                    keys.append(mix(apart[:most + 1] ^ mix(np.array([crowd]))).astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("crowd", "id", "own")), pa.array(far, pa.int64()),
+                     pa.array(keys, pa.list_(pa.int64()))], ["crowd", "id", "own", "far", "keys"])
+    return run
+
+
 def _similar(percent: int, words: int, table: bytes):
     """Keep the pairs whose texts reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +197,37 @@ def _signatures(percent: int, boundary: int) -> Column:
                     F.when(n > boundary, single).otherwise(none))
 
 
+def _split(crowds: DataFrame, source: DataFrame, linked: Callable[[DataFrame, str], DataFrame],
+           stored: Callable[[str, DataFrame], DataFrame], level: int, percent: int, words: int,
+           table: bytes) -> tuple[DataFrame, DataFrame]:
+    """Smaller crowds in which all links of ``crowds`` that are still unknown can be found, and the links found here.
+
+    A crowd's typical set holds the shingles that most of a few members have. Every member is compared with the one
+    closest to it. Two texts that are linked, one of them not to that member, must depart from the typical set in a
+    common shingle: otherwise their departures add up to more than linked texts may differ. So only members with a
+    common departure still have to meet, and by the choice of the set few members share any one. The typical set
+    decides only how fast crowds shrink, never which links are found.
+    """
+    chosen = crowds.groupBy("crowd", F.pmod(F.xxhash64("id", "crowd"), F.lit(_CENTRE_OF)).alias("place")).agg(
+        F.min("id").alias("id")).select("crowd", "id")
+    texts = chosen.join(source, "id").groupBy("crowd", "id").agg(F.min("text").alias("text"))
+    centres = stored(f"centres-{level}", texts.groupBy("crowd").applyInArrow(
+        _typical_set(words, table), "crowd long, centre array<long>"))
+    known = crowds.select("crowd", "id", "own").join(source, "id").join(centres, "crowd")
+    apart = stored(f"departures-{level}", known.mapInArrow(
+        _differences(percent, words, table), "crowd long, id long, own long, far long, keys array<long>"))
+
+    closest = apart.groupBy("crowd").agg(F.min(F.struct("far", "id", "own")).alias("mid"))
+    closest = closest.select("crowd", F.col("mid.id").alias("mid"), F.col("mid.own").alias("mid_own"))
+    pairs = apart.join(closest, "crowd").filter("own <> mid_own").select(
+        F.least("id", "mid").alias("a"), F.greatest("id", "mid").alias("b")).distinct()
+    links = stored(f"links-{level}", linked(pairs, f"pairs-{level}"))
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().toDF("id", "mid").withColumn("met", F.lit(True))
+    placed = apart.join(closest, "crowd").join(both, ["id", "mid"], "left").select(
+        F.explode("keys").alias("crowd"), "id", F.when(F.col("met"), F.col("mid_own")).otherwise(F.col("own")).alias("own"))
+    return placed, links
+
+
 def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, words: int = 5,
                       id_col: str = "doc_id", text_col: str = "text", table: bytes = BLANK_SEPARATED) -> DataFrame:
     """(``id``, ``n_shingles``, ``component_id``) for every row of ``docs``.
@@ -226,35 +296,36 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
     hubs = hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored("hub-links", linked(hubs, "hub-pairs"))
 
-    def grouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
-        """The lists with the component of each member (``own``) and of the list's hub (``main``)."""
-        for key, name in (("id", "own"), ("hub", "main")):
-            label = groups.select(F.col("id").alias(key), F.col("component_id").alias(name))
-            lists = lists.join(label, key, "left").withColumn(name, F.coalesce(name, key))
-        return lists
-
-    # Members that no hub linked meet one more member of each list, chosen anew in every list. This joins most of
-    # a large group in which copies differ too much from the hub, but not from each other.
-    nearest = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component_id"))
-    rest = stored("after-hubs", grouped(posted, nearest))
-    second = rest.filter("own = main and id <> hub").groupBy("s").agg(
-        F.min_by(F.struct("id", "n", "most"), F.xxhash64("id", "s")).alias("second"))
-    seconds = rest.filter("own <> main").join(second, "s").filter(reachable("", "second.")).select(
-        F.least("id", "second.id").alias("a"), F.greatest("id", "second.id").alias("b"))
-    links = links.union(stored("second-links", linked(seconds.distinct(), "second-pairs")))
     groups = stored("groups", connected_components(spark, links, f"{folder}/first"))
 
-    # Whatever is not yet in the component of its list's hub still has to meet the rest of the list.
-    rest = stored("after-seconds", grouped(posted, groups))
-    open_lists = rest.filter("own <> main")
-    several = open_lists.select("s").distinct()
-    met = rest.join(several, "s", "left_semi").filter("id <> hub")
-    left, right = (df.select("s", F.struct("id", "n", "most", "own").alias(side))
-                   for df, side in ((open_lists, "x"), (met, "y")))
-    pairs = (left.join(right, "s").filter("x.own <> y.own").filter(reachable("x.", "y."))
-             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = stored("other-links", linked(pairs, "other-pairs"))
-    groups = connected_components(spark, links.union(more), f"{folder}/last")
+    def crowded(members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The crowds (``crowd``, ``id``, ``own``) that hold several components: short ones, and all others."""
+        several = members.groupBy("crowd").agg(F.count("*").alias("size"), F.min("own").alias("least"),
+                                               F.max("own").alias("largest"))
+        several = several.filter("least < largest").select("crowd", "size")
+        members = stored(name, members.join(several, "crowd"))
+        return members.filter(F.col("size") <= _SHORT), members.filter(F.col("size") > _SHORT)
+
+    def across(short: DataFrame) -> DataFrame:
+        """Pairs of members of a short crowd that are not known to be connected."""
+        one, two = short.select("crowd", "id", "own"), short.toDF("crowd", "other", "other_own", "size")
+        return one.join(two, "crowd").filter("id < other and own <> other_own").select(
+            F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+
+    # Lists with the same hub have much the same members: together they are a crowd.
+    own = groups.select("id", F.col("component_id").alias("own"))
+    members = posted.select(F.col("hub").alias("crowd"), "id").distinct().join(own, "id", "left")
+    members = members.select("crowd", "id", F.coalesce("own", "id").alias("own"))
+    short, long = crowded(members, "crowds")
+    pairs, level = across(short), 0
+    while not long.isEmpty():
+        level += 1
+        members, met = _split(long, source, linked, stored, level, percent, words, table)
+        links = links.union(met)
+        short, long = crowded(members, f"crowds-{level}")
+        pairs = pairs.union(across(short))
+    links = links.union(stored("other-links", linked(pairs.distinct(), "other-pairs")))
+    groups = connected_components(spark, links, f"{folder}/last")
 
     of_class = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "n", "print", F.coalesce("component_id", "class_id").alias("component_id"))

@@ -74,6 +74,24 @@ def test_similarity_groups_equal_brute_force(spark):
     shared = prose(rng, words, 50)
     texts = base + [t.replace(" ", "  ").upper() for t in base] + [None, "", " ", "one two", "one two", "x" * 100_000]
     texts += [" ".join(t.split()[:-1] + ["edited"]) for t in base] + [shared + " " + prose(rng, words, 60) for _ in range(20)]
+    assert_groups_equal_brute_force(spark, texts)
+
+
+def test_groups_of_many_loosely_alike_texts_equal_brute_force(spark):
+    """Copies whose edits put most pairs near the limit, so that many are linked only through third texts."""
+    rng = random.Random(8)
+    texts = []
+    for length, copies in ((120, 150), (300, 60), (40, 60)):
+        original = prose(rng, [f"w{i}" for i in range(2000)], length).split()
+        for _ in range(copies):
+            copy = list(original)
+            for _ in range(rng.randint(1, max(2, length // 40))):
+                copy[rng.randrange(length)] = rng.choice(["red", "green", f"new{rng.randrange(10**6)}"])
+            texts.append(" ".join(copy))
+    assert_groups_equal_brute_force(spark, texts)
+
+
+def assert_groups_equal_brute_force(spark, texts):
     sets = [set(zip(w, w[1:], w[2:])) or ({tuple(w)} if w else set()) for w in
             (split_words(t, BLANK_SEPARATED) for t in texts)]
     group = list(range(len(texts)))
