@@ -142,8 +142,8 @@ def _differences(percent: int, words: int, table: bytes):
                     far.append((100 + percent) * len(apart) - (100 - percent) * n)
                     keys.append(mix(apart[:most + 1] ^ mix(np.array([crowd]))).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("crowd", "id", "own")), pa.array(far, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["crowd", "id", "own", "far", "keys"])
+                    [*(part.column(c) for c in ("crowd", "id", "own", "n")), pa.array(far, pa.int64()),
+                     pa.array(keys, pa.list_(pa.int64()))], ["crowd", "id", "own", "n", "far", "keys"])
     return run
 
 
@@ -213,9 +213,9 @@ def _split(crowds: DataFrame, source: DataFrame, linked: Callable[[DataFrame, st
     texts = chosen.join(source, "id").groupBy("crowd", "id").agg(F.min("text").alias("text"))
     centres = stored(f"centres-{level}", texts.groupBy("crowd").applyInArrow(
         _typical_set(words, table), "crowd long, centre array<long>"))
-    known = crowds.select("crowd", "id", "own").join(source, "id").join(centres, "crowd")
+    known = crowds.select("crowd", "id", "own", "n").join(source, "id").join(centres, "crowd")
     apart = stored(f"departures-{level}", known.mapInArrow(
-        _differences(percent, words, table), "crowd long, id long, own long, far long, keys array<long>"))
+        _differences(percent, words, table), "crowd long, id long, own long, n int, far long, keys array<long>"))
 
     closest = apart.groupBy("crowd").agg(F.min(F.struct("far", "id", "own")).alias("mid"))
     closest = closest.select("crowd", F.col("mid.id").alias("mid"), F.col("mid.own").alias("mid_own"))
@@ -224,7 +224,8 @@ def _split(crowds: DataFrame, source: DataFrame, linked: Callable[[DataFrame, st
     links = stored(f"links-{level}", linked(pairs, f"pairs-{level}"))
     both = links.select("a", "b").union(links.select("b", "a")).distinct().toDF("id", "mid").withColumn("met", F.lit(True))
     placed = apart.join(closest, "crowd").join(both, ["id", "mid"], "left").select(
-        F.explode("keys").alias("crowd"), "id", F.when(F.col("met"), F.col("mid_own")).otherwise(F.col("own")).alias("own"))
+        F.explode("keys").alias("crowd"), "id", "n",
+        F.when(F.col("met"), F.col("mid_own")).otherwise(F.col("own")).alias("own"))
     return placed, links
 
 
@@ -299,7 +300,7 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
     groups = stored("groups", connected_components(spark, links, f"{folder}/first"))
 
     def crowded(members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The crowds (``crowd``, ``id``, ``own``) that hold several components: short ones, and all others."""
+        """The crowds (``crowd``, ``id``, ``n``, ``own``) that hold several components: short ones, and all others."""
         several = members.groupBy("crowd").agg(F.count("*").alias("size"), F.min("own").alias("least"),
                                                F.max("own").alias("largest"))
         several = several.filter("least < largest").select("crowd", "size")
@@ -307,15 +308,16 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         return members.filter(F.col("size") <= _SHORT), members.filter(F.col("size") > _SHORT)
 
     def across(short: DataFrame) -> DataFrame:
-        """Pairs of members of a short crowd that are not known to be connected."""
-        one, two = short.select("crowd", "id", "own"), short.toDF("crowd", "other", "other_own", "size")
-        return one.join(two, "crowd").filter("id < other and own <> other_own").select(
-            F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+        """Pairs of members of a short crowd that are near enough in size and not known to be connected."""
+        one, two = (short.select("crowd", F.struct("id", "n", "own").alias(side)) for side in ("x", "y"))
+        near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+        return one.join(two, "crowd").filter("x.id < y.id and x.own <> y.own").filter(near).select(
+            F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
     # Lists with the same hub have much the same members: together they are a crowd.
     own = groups.select("id", F.col("component_id").alias("own"))
-    members = posted.select(F.col("hub").alias("crowd"), "id").distinct().join(own, "id", "left")
-    members = members.select("crowd", "id", F.coalesce("own", "id").alias("own"))
+    members = posted.select(F.col("hub").alias("crowd"), "id", "n").distinct().join(own, "id", "left")
+    members = members.select("crowd", "id", "n", F.coalesce("own", "id").alias("own"))
     short, long = crowded(members, "crowds")
     pairs, level = across(short), 0
     while not long.isEmpty():

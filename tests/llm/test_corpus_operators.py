@@ -231,6 +231,7 @@ def test_both_arc_versions_become_warc(spark, scratch):
     found = {r.uri: (r.record_type, r.payload_bytes, r.refers_to_uri) for r in arc_to_warc.warc_payloads(files).collect()}
     assert found == {"u1": ("response", 4, None), "u 2": ("response", 0, None), "u3": ("revisit", 4, "u1"),
                      "u4": ("response", 10, None)}
+    assert arc_to_warc.split_http(b"HTTP/1.1 200 OK\r\nServer: cut o") == (b"HTTP/1.1 200 OK\r\nServer: cut o", b"")
     assert arc_to_warc.warc_date("2008") == "2008-01-01T00:00:00Z"
     with pytest.raises(ValueError):
         list(arc_to_warc.parse_arc(b"u1 192.0.2.1 20080102030405 text/html 99\nshort"))
