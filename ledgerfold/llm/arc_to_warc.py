@@ -59,6 +59,12 @@ def parse_arc(content: bytes) -> Iterator[dict]:
         at = end + 1 + length
 
 
+def split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The header and payload of a captured HTTP response. One cut off before its blank line has no payload."""
+    head, blank, payload = block.partition(b"\r\n\r\n")
+    return head + blank, payload
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -77,8 +83,7 @@ def arc_records(arcs: DataFrame) -> DataFrame:
                 rows, size = [], 0
                 for found in parse_arc(content.as_py() or b""):
                     block = found["block"]
-                    cut = block.find(b"\r\n\r\n") + 4 if block.startswith(b"HTTP/") else 0
-                    head, payload = block[:max(cut, 0)], block[max(cut, 0):]
+                    head, payload = split_http(block) if block.startswith(b"HTTP/") else (b"", block)
                     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path.as_py()}#{found['offset']}")
                     rows.append({"record_id": f"urn:uuid:{name}", "uri": found["URL"], "ip": found["IP-address"],
                                  "date": warc_date(found["Archive-date"]), "mime": found["Content-type"],
@@ -125,13 +130,15 @@ def convert(spark: SparkSession, arcs: DataFrame, folder: str, order: Column | N
 
     Of captures with equal payloads, empty ones included, the first by ``order`` is stored and the others revisit
     it. ``order`` is an expression over the columns of ``arc_records``; by default the earliest capture comes
-    first. An empty table writes no archive.
+    first. An empty table writes no archive. The ARC files are read twice, once for the digests alone, so that no
+    copy of the payloads is stored on the way.
     """
-    arc_records(arcs).write.parquet(f"{folder}/records")
-    records = spark.read.parquet(f"{folder}/records")
+    records = arc_records(arcs)
     order = F.struct("date", "record_id") if order is None else order
     first = records.groupBy("digest").agg(F.min(F.struct(order.alias("o"), "record_id", "uri")).alias("first"))
     first = first.select("digest", F.col("first.record_id").alias("first_id"), F.col("first.uri").alias("first_uri"))
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
     repeats = F.col("first_id") != F.col("record_id")
     typed = records.join(first, "digest").select(
         *records.columns, F.when(repeats, F.col("first_id")).alias("first_id"), "first_uri")
@@ -179,7 +186,7 @@ def warc_payloads(archives: DataFrame) -> DataFrame:
                 with reading(path) as file:
                     for headers, block in read_warc(file):
                         revisit = headers["WARC-Type"] == "revisit"
-                        payload = block[block.find(b"\r\n\r\n") + 4:] if "msgtype" in headers["Content-Type"] else block
+                        payload = split_http(block)[1] if "msgtype" in headers["Content-Type"] else block
                         rows.append({
                             "uri": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
                             "payload_bytes": int(headers["X-Payload-Length"]) if revisit else len(payload),
