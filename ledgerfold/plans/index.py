@@ -270,3 +270,26 @@ def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum("valor_disponivel"), F.lit(0.0)).alias("sum_available"),
         F.count_if(F.col("valor_disponivel") < 0).alias("overdrawn"),
         F.avg("quantidade_eventos").alias("mean_events"))
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inconsistent receivables with the payment they belong to, so that fixes can be routed by payment.
+
+    The payment is the current document's, or else that of the latest history item that names one. Errors without
+    any payment stay in the result, with null counts.
+    """
+    results = reconcile_index(spark, base_dir).select("id_recebivel", "status", "errors")
+    named = F.col("id_pagamento") != ""
+    of_document = current_documents(spark, base_dir, "id_pagamento").filter(named).select(
+        "id_recebivel", F.col("id_pagamento").alias("by_document"))
+    stored = common.current_history(spark, base_dir).withColumn("id_pagamento", F.col("attrs")["id_pagamento"])
+    of_history = stored.filter(named).groupBy("id_recebivel").agg(
+        F.max_by("id_pagamento", F.struct("written_at", "batch_id", "sort_key")).alias("by_history"))
+    paid = results.join(of_document, "id_recebivel", "left").join(of_history, "id_recebivel", "left").select(
+        F.coalesce("by_document", "by_history").alias("id_pagamento"), "id_recebivel", "errors", "status")
+    common.write_table(paid, path := f"{run_dir(spark, 'payment_reconciliation')}/payments")
+    paid = spark.read.parquet(path)
+    counts = paid.filter("id_pagamento is not null").groupBy("id_pagamento").agg(
+        F.count("*").alias("receivables"), F.count_if(F.col("status") == "ERROR").alias("failing"))
+    return paid.filter("status = 'ERROR'").join(counts, "id_pagamento", "left").select(
+        "id_pagamento", "id_recebivel", "errors", "receivables", "failing")

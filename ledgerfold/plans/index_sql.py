@@ -250,3 +250,14 @@ FROM typed WHERE len(fields) = 0"""
 
 CONFORM_REJECTS_SQL = _CONFORMED + """
 SELECT id_recebivel, fields FROM typed WHERE len(fields) > 0"""
+
+PAYMENT_RECONCILIATION_SQL = "WITH results AS (" + RECONCILE_INDEX_SQL + """), docs AS (
+""" + CURRENT_DOCUMENTS_REPLACE_SQL + """), """ + CURRENT_ITEMS_CTE.strip() + """, history AS (
+SELECT id_recebivel, last(attrs['id_pagamento'] ORDER BY written_at, batch_id, sort_key) AS id_pagamento
+FROM current_items WHERE attrs['id_pagamento'] <> '' GROUP BY 1), paid AS (
+SELECT coalesce(nullif(d.id_pagamento, ''), h.id_pagamento) AS id_pagamento, r.id_recebivel, r.errors, r.status
+FROM results r LEFT JOIN docs d USING (id_recebivel) LEFT JOIN history h USING (id_recebivel)), counted AS (
+SELECT *, CASE WHEN id_pagamento IS NOT NULL THEN count(*) OVER same END AS receivables,
+  CASE WHEN id_pagamento IS NOT NULL THEN count(*) FILTER (WHERE status = 'ERROR') OVER same END AS failing
+FROM paid WINDOW same AS (PARTITION BY id_pagamento))
+SELECT id_pagamento, id_recebivel, errors, receivables, failing FROM counted WHERE status = 'ERROR'"""

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.times import DEFAULT_WINDOW_MS, stamp_text
+from ledgerfold.functions.times import DEFAULT_WINDOW_MS, parse_rfc3339, stamp_text, utc_date
 from ledgerfold.operators import fold as L
 from ledgerfold.operators import history as H
 from ledgerfold.plans import common
@@ -206,3 +206,29 @@ def maturity_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("receivables"), F.sum("valor_disponivel").alias("available"))
     upto = Window.orderBy(F.col("due_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)  # one row per day
     return days.withColumn("running_available", F.sum("available").over(upto))
+
+
+def portfolio_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day by day, how the available amount moved from opening to closing balance.
+
+    An original amount counts on the UTC day its receivable was opened, a cancellation or negotiation on its own day.
+    Amounts without a readable time come first, on a null day, so that the last closing balance covers everything.
+    """
+    items = common.stored_items(spark, base_dir, "portfolio_rollforward")
+    opened = L.header_fields(items).filter(F.col("valor_original").isNotNull()).select(
+        "timestamp", F.lit("agendado").alias("tipo_evento"), F.col("valor_original").alias("amount"))
+    moved = items.filter(F.col("tipo_evento").isin("cancelado", "negociado")).select(
+        "timestamp", "tipo_evento", F.when(F.col("tipo_evento") == "cancelado", F.col("valor_cancelado"))
+        .otherwise(F.col("valor_negociado")).alias("amount"))
+
+    def total(kind: str):
+        return F.sum(F.when(F.col("tipo_evento") == kind, F.coalesce("amount", F.lit(0.0))).otherwise(0.0))
+
+    days = opened.union(moved).groupBy(utc_date(parse_rfc3339(F.col("timestamp"))).alias("day")).agg(
+        total("agendado").alias("scheduled"), total("cancelado").alias("cancelled"), total("negociado").alias("negotiated"))
+    upto = Window.orderBy(F.col("day").asc_nulls_first())  # one row per day
+    closing = F.sum(F.col("scheduled") - F.col("cancelled") - F.col("negotiated")).over(
+        upto.rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("closing", closing).select(
+        "day", F.coalesce(F.lag("closing").over(upto), F.lit(0.0)).alias("opening"), "scheduled", "cancelled",
+        "negotiated", "closing")

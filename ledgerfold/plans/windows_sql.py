@@ -324,3 +324,13 @@ SELECT id_recebivel,
   CASE WHEN NOT has_doc THEN 'missing_document' WHEN NOT has_fold THEN 'missing_fold' ELSE 'differs' END AS kind,
   index_available, fresh_available, index_events, fresh_events
 FROM both_sides WHERE NOT has_doc OR NOT has_fold OR differs"""
+
+PORTFOLIO_ROLLFORWARD_SQL = upserted_items_cte("full") + ", docs AS (" + FOLD_SELECT + f"""), amounts AS (
+SELECT timestamp, valor_original AS s, 0 AS c, 0 AS n FROM docs WHERE valor_original IS NOT NULL
+UNION ALL SELECT timestamp, 0, coalesce(valor_cancelado, 0), 0 FROM items WHERE tipo_evento = 'cancelado'
+UNION ALL SELECT timestamp, 0, 0, coalesce(valor_negociado, 0) FROM items WHERE tipo_evento = 'negociado'), days AS (
+SELECT CAST(timezone('UTC', {_event_time('timestamp')}) AS DATE) AS day, sum(s) AS scheduled, sum(c) AS cancelled,
+  sum(n) AS negotiated FROM amounts GROUP BY 1), running AS (
+SELECT *, sum(scheduled - cancelled - negotiated) OVER (ORDER BY day NULLS FIRST) AS closing FROM days)
+SELECT day, coalesce(lag(closing) OVER (ORDER BY day NULLS FIRST), 0) AS opening, scheduled, cancelled, negotiated,
+  closing FROM running"""

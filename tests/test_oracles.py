@@ -35,6 +35,8 @@ CASES = [
      lifecycle_sql.RECEIVABLES_WITHOUT_OPENING_SQL, ID),
     ("cancellation_reasons", lifecycle.cancellation_reasons, lifecycle_sql.CANCELLATION_REASONS_SQL, ["reason"]),
     ("maturity_schedule", lifecycle.maturity_schedule, lifecycle_sql.MATURITY_SCHEDULE_SQL, ["due_date"]),
+    ("portfolio_rollforward", lifecycle.portfolio_rollforward, windows_sql.PORTFOLIO_ROLLFORWARD_SQL, ["day"]),
+    ("payment_reconciliation", index.payment_reconciliation, index_sql.PAYMENT_RECONCILIATION_SQL, ID),
     ("current_documents_replace", index.current_documents_replace, index_sql.CURRENT_DOCUMENTS_REPLACE_SQL, ID),
     ("current_documents_merge", index.current_documents_merge, index_sql.CURRENT_DOCUMENTS_MERGE_SQL, ID),
     ("normalize_window_units", index.normalize_window_units, index_sql.NORMALIZE_WINDOW_UNITS_SQL, ID),
