@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from ledgerfold.plans import index, index_sql, ingest, lifecycle, lifecycle_sql, repair, upkeep_sql, windows, windows_sql
+from ledgerfold.plans import customers, customers_sql, index, index_sql, ingest, lifecycle, lifecycle_sql, repair, upkeep_sql, windows, windows_sql
 from ledgerfold.plans.common import parsed_messages
 from ledgerfold.streaming import jobs as streams
 
@@ -35,6 +35,9 @@ CASES = [
      lifecycle_sql.RECEIVABLES_WITHOUT_OPENING_SQL, ID),
     ("cancellation_reasons", lifecycle.cancellation_reasons, lifecycle_sql.CANCELLATION_REASONS_SQL, ["reason"]),
     ("maturity_schedule", lifecycle.maturity_schedule, lifecycle_sql.MATURITY_SCHEDULE_SQL, ["due_date"]),
+    ("customer_balances", customers.customer_balances, customers_sql.CUSTOMER_BALANCES_SQL, ["codigo_cliente"]),
+    ("customer_index", lambda spark, folder: customers.customer_index(spark, folder).drop("ultima_atualizacao"),
+     customers_sql.CUSTOMER_INDEX_SQL, ID),
     ("portfolio_rollforward", lifecycle.portfolio_rollforward, windows_sql.PORTFOLIO_ROLLFORWARD_SQL, ["day"]),
     ("payment_reconciliation", index.payment_reconciliation, index_sql.PAYMENT_RECONCILIATION_SQL, ID),
     ("current_documents_replace", index.current_documents_replace, index_sql.CURRENT_DOCUMENTS_REPLACE_SQL, ID),
