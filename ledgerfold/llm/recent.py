@@ -17,7 +17,8 @@ class Recent(dict):
 
     def missing(self, keys: set) -> list:
         """Those of ``keys`` without a result; all others can be looked up now."""
-        absent = keys.difference(self)
+        # Looked up key by key: a set's own difference walks through all that a subclass of dict holds.
+        absent = {k for k in keys if k not in self}
         if len(self) + len(absent) > self.limit:
             self.older, absent = dict(self), keys
             self.clear()

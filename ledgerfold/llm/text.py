@@ -39,6 +39,36 @@ def row_slices(*columns: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
         first = upto
 
 
+def chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every text cut before each run of spaces and line breaks, and where each row's chunks start (one more entry).
+
+    Joined again, a text's chunks are the text. Null and empty texts have none.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else np.zeros(1, int)
+    if offsets[-1] == offsets[0]:
+        return pa.array([], pa.large_string()).dictionary_encode(), np.zeros(len(offsets), np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    space = (data == 32) | (data == 10)
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first)
+    cuts = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+    found = pa.Array.from_buffers(pa.large_string(), len(starts), [None, cuts, pa.py_buffer(data)])
+    return found.dictionary_encode(), np.searchsorted(starts, offsets)
+
+
+def joined(values: pa.Array, starts: np.ndarray) -> list[bytes]:
+    """The ``large_binary`` values of each row joined, given where each row's values start; nulls add nothing."""
+    if not len(values):
+        return [b""] * (len(starts) - 1)
+    ends = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)[starts].tolist()
+    data = memoryview(values.buffers()[2] or b"")
+    return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit changes about half of the output bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.files import new_name, reading, writing
 from ledgerfold.llm.recent import Recent
+from ledgerfold.llm.text import chunks, joined, row_slices
 
 _EVERY = 256  # a position is kept for each 256th number
 _PER_FILE = 1 << 25  # token ids after which a new file begins
+_SLICE = 16 << 20  # text bytes encoded at a time
 
 
 @dataclass
@@ -149,17 +151,34 @@ class ChunkEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, f"<u{self.width}").tobytes() for f in found]
 
-    def encode(self, text: str) -> bytes:
-        chunks = self._CHUNK.findall(text)
-        new = self.known.missing(set(chunks))
+    def _learn(self, found: set[str]) -> None:
+        """Make sure that the ids of all these chunks are known; None for those that can't be encoded on their own."""
+        new = self.known.missing(found)
         if new:
             self.known.update(zip(new, self._bytes(new), strict=True))
             self.known.update((c, None) for c in new if self._OTHER_SPACE.search(c))
+
+    def encode(self, text: str) -> bytes:
+        found = self._CHUNK.findall(text)
+        self._learn(set(found))
         try:
-            return b"".join(map(self.known.__getitem__, chunks))
+            return b"".join(map(self.known.__getitem__, found))
         except TypeError:  # a chunk that can't be encoded on its own
             return self._bytes([text])[0]
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text of a column, null texts counting as empty. Each distinct chunk is looked up once."""
+        found, starts = chunks(texts)
+        distinct = found.dictionary.to_pylist()
+        self._learn(set(distinct))
+        values = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        out = joined(values, starts)
+        unknown = np.concatenate([[0], np.cumsum(values.is_null().to_numpy(zero_copy_only=False))])[starts]
+        whole = np.flatnonzero(np.diff(unknown))
+        for i, ids in zip(whole, self._bytes(texts.take(pa.array(whole)).to_pylist()), strict=True):
+            out[i] = ids
+        return out
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkEncoder:
@@ -193,13 +212,15 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
                  ("n_tokens", pa.int64())]))
 
         for batch in batches:
-            for name, text in zip(batch.column("id"), batch.column("text"), strict=True):
-                names.append(name.as_py())
-                ids.append(encoder.encode(text.as_py() or "") + end)
-                size += len(ids[-1]) // encoder.width
-                if size >= _PER_FILE:
-                    yield closed()
-                    names, ids, size, number = [], [], 0, number + 1
+            for rows in row_slices(batch.column("text"), size=_SLICE):
+                found = encoder.encode_all(batch.column("text")[rows])
+                for name, text_ids in zip(batch.column("id")[rows].to_pylist(), found, strict=True):
+                    names.append(name)
+                    ids.append(text_ids + end)
+                    size += len(ids[-1]) // encoder.width
+                    if size >= _PER_FILE:
+                        yield closed()
+                        names, ids, size, number = [], [], 0, number + 1
         if names:
             yield closed()
 

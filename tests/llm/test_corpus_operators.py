@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm import arc_to_warc, bpe, decontaminate, jaccard_join, language, licenses, sharding, token_files
 from ledgerfold.llm import toxicity, vector_links
+from ledgerfold.llm.recent import Recent
 from ledgerfold.llm.subwords import WordValues
 from ledgerfold.llm.text import BLANK_SEPARATED, split_words
 
@@ -190,6 +191,29 @@ def test_chunks_are_remembered_and_forgotten(tokenizer_dir):
         assert len(ours.known) <= max(12, len(ours._CHUNK.findall(text)))
 
 
+def columns_of_texts():
+    rng = random.Random(9)
+    texts = [*ODD_TEXTS, None, "", " \u0301a <|endoftext|>\n\n", *(prose(rng, [*ENGLISH, "x\n", "", "\t"], 20) for _ in range(50))]
+    return texts, pa.array(["before", *texts])[1:]  # a slice, as record batches are cut
+
+
+def test_columns_of_texts_become_the_same_chunks_as_single_texts(tokenizer_dir):
+    texts, column = columns_of_texts()
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        ours = token_files.ChunkEncoder(f.read(), remember=12)
+    assert ours.encode_all(column) == [ours.encode(t or "") for t in texts]
+
+
+def test_a_lookup_does_not_walk_through_what_is_remembered():
+    class Counted(Recent):
+        def __iter__(self):
+            raise AssertionError("went through all remembered keys")
+
+    known = Counted(1000)
+    known.update((str(i), i) for i in range(500))
+    assert known.missing({"7", "new"}) == ["new"]
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rng = random.Random(6)
     texts = ["copy " * 20] * 700 + [prose(rng, ENGLISH, rng.randrange(60)) for _ in range(1300)] + [None, ""]
