@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerfold.llm.recent import Recent
-from ledgerfold.llm.text import row_slices
+from ledgerfold.llm.text import chunks, joined, row_slices
 
 _SPACE = regex.compile(r"\p{White_Space}+")
-_SLICE = 1 << 20
+_SLICE = 16 << 20
 
 
 def _byte_letters() -> dict[int, str]:
@@ -52,7 +52,10 @@ class WordBpe:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = _byte_letters()
-        self.known = Recent(remember)
+        self.known, self.known_chunks = Recent(remember), Recent(remember // 2)
+        # All tokens' names and decimal ids after a space each, to be joined for a whole column of texts.
+        self.spaced_names = pa.array([f" {t}".encode() for t in self.tokens], pa.large_binary())
+        self.spaced_ids = pa.array([b" %d" % i for i in range(len(self.tokens))], pa.large_binary())
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to one word's symbols, lowest rank first, leftmost first among equals."""
@@ -96,18 +99,40 @@ class WordBpe:
             out += map(self.known.__getitem__, words)
         return np.frombuffer(b"".join(out), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts of a column, and where each text's begin (one more entry than texts).
+
+        No word reaches over a space or line break, so texts are encoded in chunks, each distinct one once.
+        """
+        found, starts = chunks(texts)
+        distinct = found.dictionary.to_pylist()
+        new = self.known_chunks.missing(set(distinct))
+        plain = {c: w.lower() for c in new if (w := c.strip(" \n")).isascii() and w.isalpha()}  # one word each
+        for word in self.known.missing(set(plain.values())):
+            self.known[word] = self._word(word)
+        self.known_chunks.update((c, self.known[w]) for c, w in plain.items())
+        self.known_chunks.update((c, self.encode(c).tobytes()) for c in new if c not in plain)
+        values = pa.array(map(self.known_chunks.__getitem__, distinct), pa.large_binary())
+        rows = joined(values.take(found.indices), starts)
+        return np.frombuffer(b"".join(rows), np.int32), np.cumsum([0, *map(len, rows)]) // 4
+
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary strings of the ids, joined by spaces; word-end marks and special tokens stay."""
         return " ".join(self.tokens[ids].tolist())
 
 
+def _spaced(names: pa.Array, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Per text, the names of its ids joined by spaces."""
+    return [row[1:] for row in joined(names.take(pa.array(ids)), starts)]
+
+
 @lru_cache(maxsize=1)
 def _loaded(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
 def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str, results: dict[str, str],
-            values: Callable[[WordBpe, list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+            values: Callable[[WordBpe, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
     """``docs`` without its text column but with ``results``, computed from the token ids of a slice of texts at a time.
 
     Encoding and decoding share one Python worker and its vocabulary, and only a slice's results are held at once.
@@ -123,7 +148,7 @@ def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col
         for batch in batches:
             texts = batch.column(len(kept))
             for rows in row_slices(texts, size=_SLICE):
-                new = values(bpe, [bpe.encode(t.as_py() or "") for t in texts[rows]])
+                new = values(bpe, *bpe.encode_all(texts[rows]))
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[rows] for k in range(len(kept))), *new], names)
 
     schema = T.StructType([*input_columns.schema.fields[:-1], *T.StructType.fromDDL(
@@ -137,9 +162,9 @@ def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_c
 
     Both are empty for null texts and texts without tokens.
     """
-    def values(bpe: WordBpe, rows: list[np.ndarray]) -> list[pa.Array]:
-        ends = pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32))
-        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows))), pa.array(map(bpe.decode, rows), pa.string())]
+    def values(bpe: WordBpe, ids: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids)),
+                pa.array(_spaced(bpe.spaced_names, ids, starts), pa.binary()).cast(pa.string())]
 
     return _sliced(spark, docs, vocabulary_file, text_col, {ids_col: "array<int>", decoded_col: "string"}, values)
 
@@ -149,12 +174,10 @@ def token_digests(spark: SparkSession, docs: DataFrame, vocabulary_file: str, te
 
     The first digest is over the decimal ids joined by spaces, the second over the decoded text.
     """
-    def digests(texts: Iterator[str]) -> pa.Array:
-        return pa.array([sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in texts], pa.string())
-
-    def values(bpe: WordBpe, rows: list[np.ndarray]) -> list[pa.Array]:
-        return [pa.array([len(ids) for ids in rows], pa.int64()), digests(" ".join(map(str, ids.tolist())) for ids in rows),
-                digests(map(bpe.decode, rows))]
+    def values(bpe: WordBpe, ids: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+        digests = (pa.array([sha256(t).hexdigest() for t in _spaced(names, ids, starts)], pa.string())
+                   for names in (bpe.spaced_ids, bpe.spaced_names))
+        return [pa.array(np.diff(starts), pa.int64()), *digests]
 
     return _sliced(spark, docs, vocabulary_file, text_col,
                    {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, values)

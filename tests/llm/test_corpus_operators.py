@@ -204,6 +204,14 @@ def test_columns_of_texts_become_the_same_chunks_as_single_texts(tokenizer_dir):
     assert ours.encode_all(column) == [ours.encode(t or "") for t in texts]
 
 
+def test_columns_of_texts_become_the_same_words_as_single_texts(tokenizer_dir):
+    texts, column = columns_of_texts()
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        ours = bpe.WordBpe(f.read(), remember=12)
+    ids, starts = ours.encode_all(column)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [ours.encode(t or "").tolist() for t in texts]
+
+
 def test_a_lookup_does_not_walk_through_what_is_remembered():
     class Counted(Recent):
         def __iter__(self):
