@@ -139,11 +139,11 @@ def _averaged(copies: DataFrame) -> DataFrame:
     return copies
 
 
-def train(spark: SparkSession, model: LanguageModel, texts: DataFrame, share: float = 0.1, rounds: int = 2,
+def train(spark: SparkSession, model: LanguageModel, texts: DataFrame, share: float = 1.0, rounds: int = 2,
           text_col: str = "text") -> LanguageModel:
-    """The model after ``rounds`` rounds of training, each on another part of ``share`` of the texts.
+    """The model after ``rounds`` rounds of training, each on another part of the texts, by default of all of them.
 
-    The share is picked by a hash of the text. Without a text to learn from the model stays as it was.
+    A smaller ``share`` trains faster. Parts are picked by a hash of the text. Without a text to learn from the model stays as it was.
     """
     pick = F.pmod(F.xxhash64(text_col, F.lit("round")), F.lit(1_000_000)) / (1_000_000 * share / rounds)
     for step in range(rounds):

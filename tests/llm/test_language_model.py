@@ -122,3 +122,10 @@ def test_stored_documents_are_likelier_than_by_counts(spark, data_root):
     tokens = sum(r.n_tokens for r in held)
     print("per token", sum(r.base_score for r in held) / tokens, sum(r.score for r in held) / tokens)
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.02 * tokens
+
+
+def test_training_uses_every_text(spark):
+    table = spark.createDataFrame([(1, "a b a b a b")], "doc_id long, text string")
+    before = language_model.count_model(spark, table)
+    after = language_model.train(spark, before, table)
+    assert not np.array_equal(before.network.weights["row_bias"], after.network.weights["row_bias"])
