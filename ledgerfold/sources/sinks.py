@@ -60,14 +60,37 @@ class FileStore:
         pass
 
 
+class ClientFileStore(FileStore):
+    """A store that keeps all batches of one client in one file, which appears when the client closes.
+
+    So the number of files grows with partitions, not with batches.
+    """
+
+    def __init__(self, folder: str):
+        super().__init__(folder)
+        self.name = os.path.join(folder, f"client-{uuid.uuid4().hex}.jsonl")
+        self.out = None
+
+    def write(self, batch: list[dict]) -> list[dict]:
+        if self.out is None:
+            self.out = open(self.name + ".tmp", "w", encoding="utf-8")
+        self.out.writelines(json.dumps(entry, ensure_ascii=False) + "\n" for entry in batch)
+        return []
+
+    def close(self) -> None:
+        if self.out is not None:
+            self.out.close()
+            os.replace(self.name + ".tmp", self.name)
+
+
 class FileStoreFactory:
     """Picklable factory of ``FileStore`` clients writing to one folder."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, store: type[FileStore] = FileStore):
+        self.folder, self.store = folder, store
 
     def __call__(self) -> FileStore:
-        return FileStore(self.folder)
+        return self.store(self.folder)
 
 
 def _send(client, batch: list[dict], retries: int) -> None:
@@ -158,7 +181,7 @@ def export_history_items(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "export_history_items")
     common.write_table(key_value_items(common.items(spark, base_dir)), f"{out}/entries")
     folder = _local_folder(f"{out}/store")
-    write_key_value(spark.read.parquet(f"{out}/entries"), FileStoreFactory(folder))
+    write_key_value(spark.read.parquet(f"{out}/entries"), FileStoreFactory(folder, ClientFileStore))
     delivered = read_delivered(spark, folder, "key string, sort_key string, item map<string,string>")
     return delivered.dropDuplicates(["key", "sort_key"])
 

@@ -70,6 +70,14 @@ def test_key_value_delivery_in_batches_of_at_most_25(spark, data_root, scratch):
     assert all(v not in (None, "") for b in batches for e in b for v in e["item"].values())
 
 
+def test_exported_items_fill_one_file_per_client(spark, scratch):
+    entries = spark.createDataFrame([(f"r{i}", "agendado", {"a": "b"}) for i in range(300)],
+                                    "key string, sort_key string, item map<string,string>").repartition(3)
+    sinks.write_key_value(entries, sinks.FileStoreFactory(f"{scratch}/store", sinks.ClientFileStore))
+    batches = delivered_batches(f"{scratch}/store")
+    assert len(batches) == 3 and {e["key"] for b in batches for e in b} == {f"r{i}" for i in range(300)}
+
+
 def test_lost_write_fails_the_run(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     entries = sinks.key_value_items(common.items(spark, base)).limit(5)
