@@ -56,6 +56,12 @@ def extract_keys(messages: DataFrame, id_path: str = "$.id_recebivel", sort_path
         "raw", "attrs", "arrival_ts")
 
 
+def without_key(messages: DataFrame, id_path: str = "$.id_recebivel") -> DataFrame:
+    """The messages that ``extract_keys`` leaves out: no JSON object, or no value at ``id_path``."""
+    key = F.when(is_object_text(F.col("value")), text_map(F.col("value"))[path_field(id_path)])
+    return messages.filter(key.isNull())
+
+
 def _tag(kind: Column) -> Column:
     return (F.when(kind == "BOOLEAN", F.lit(TAG_BOOL))
             .when(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), F.lit(TAG_NUMBER))
