@@ -10,9 +10,10 @@ signatures taken from the first few shingles of each set in one fixed order, com
 
 The size that separates them is chosen by cost from the sizes at hand. Sets just above the boundary emit both.
 In a signature's list every class is first compared with one hub. Lists that still hold several components after
-that are split by what their members do not have in common, until they are short (see ``_split``), so a large group
-of loosely alike texts costs a few comparisons per member, not one per pair. All comparisons are exact, on the
-texts themselves.
+that are compared pair by pair when they are short. Longer ones are first split by what their members do not have in
+common (see ``_split``), so a large group of loosely alike texts costs a few comparisons per member, not one per pair.
+Most pairs meet by chance; a few bits of each set rule them out before any text is fetched (see ``_near``). All
+comparisons are exact, on the texts themselves.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from ledgerfold.session import run_dir
 
 _COMMON = 8  # a shingle in more classes than this goes to the end of the order ...
 _MOST_COMMON = 1_000_000  # ... unless more shingles than this would: then the bar is raised
-_SHORT = 16  # the members of a crowd of up to this many are compared one by one
+_SHORT = 512  # the members of a crowd of up to this many are compared one by one
+_BITS = [f"b{i}" for i in range(8)]  # 64 bits each
 _CENTRE_OF = 9  # texts from which a crowd's typical set is made
 
 
@@ -41,22 +43,49 @@ def _overlap(size: int | np.ndarray, percent: int):
     return -(-size * percent // 100)
 
 
+def _parities(row: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles fall on each bit, eight to a byte; no fewer bits than shingles."""
+    size = max(64 * len(_BITS), 1 << max(len(row) - 1, 0).bit_length())
+    odd = np.bincount((row & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _folded(parities: np.ndarray, size: int) -> np.ndarray:
+    """The same parities on fewer bits, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(parities.reshape(-1, size))
+
+
+def _near(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` (``n`` and ``bits``) can reach the similarity, by their sizes and parities.
+
+    Every bit in which the parities differ stands for at least one shingle that only one of the two sets has.
+    """
+    apart = sum(F.bit_count(F.col(f"x.bits.{b}").bitwiseXOR(F.col(f"y.bits.{b}"))) for b in _BITS)
+    return (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (
+        apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
+
+
 def _sketches(percent: int, words: int, table: bytes):
-    """Per text: set size, a fingerprint of the set, and its lowest-hashed shingles."""
+    """Per text: set size, a fingerprint of the set, its parities, and its lowest-hashed shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch.column("text")):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                sizes, prints, low = [], [], []
+                sizes, prints, parities, low = [], [], [], []
                 for row in distinct_sets(*shingles(*word_hashes(part.column("text"), table), words)):
                     n = len(row)
                     sizes.append(n)
                     prints.append(int(mix(row + np.uint64(n)).sum().astype(np.int64)))
-                    low.append(row[:max(2 * (n - _overlap(n, percent) + 2) + 16, min(n, 128))].astype(np.int64))
+                    parities.append(_parities(row))
+                    low.append(row[:max(2 * (n - _overlap(n, percent) + 2) + 16, min(n, 64))].astype(np.int64))
                 ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int32()),
-                                                  pa.array(prints, pa.int64()), lists], ["id", "n", "print", "low"])
+                bits = np.array([_folded(p, 8 * len(_BITS)).view(np.int64) for p in parities])
+                bits = pa.StructArray.from_arrays([pa.array(b) for b in bits.T], _BITS)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(sizes, pa.int32()), pa.array(prints, pa.int64()), bits,
+                     pa.array([p.tobytes() for p in parities], pa.binary()), lists],
+                    ["id", "n", "print", "bits", "parities", "low"])
     return run
 
 
@@ -93,20 +122,16 @@ def _prefixes(common: Broadcast, percent: int, complete: bool):
 
 
 def _possible(percent: int):
-    """Drop pairs that cannot reach the similarity, judged by their sketches alone.
-
-    Below the smaller of two sketches' largest hashes both sets are known. At most, everything above it is shared.
-    """
+    """Drop pairs that cannot reach the similarity, judged like in ``_near`` by all their parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             sizes = zip(batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist(), strict=True)
-            for (n, m), a, b in zip(sizes, batch.column("low_a"), batch.column("low_b"), strict=True):
-                a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
-                upto = min(a[-1] if len(a) < n else np.uint64(2**64 - 1), b[-1] if len(b) < m else np.uint64(2**64 - 1))
-                i, j = np.searchsorted(a, upto, "right"), np.searchsorted(b, upto, "right")
-                both = len(np.intersect1d(a[:i], b[:j], assume_unique=True)) + min(n - i, m - j)
-                keep.append(100 * both >= percent * (n + m - both))
+            for (n, m), a, b in zip(sizes, batch.column("bits_a"), batch.column("bits_b"), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+                size = min(len(a), len(b))
+                apart = int(np.bitwise_count(_folded(a, size) ^ _folded(b, size)).sum())
+                keep.append(apart * (100 + percent) <= (n + m) * (100 - percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -245,15 +270,17 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sketches = stored("sketches", source.mapInArrow(_sketches(percent, words, table),
-                                                    "id long, n int, print long, low array<long>"))
+    bits = ", ".join(f"{b}: long" for b in _BITS)
+    sketches = stored("sketches", source.mapInArrow(
+        _sketches(percent, words, table),
+        f"id long, n int, print long, bits struct<{bits}>, parities binary, low array<long>"))
     # One class per distinct set; its smallest id stands for it.
     member = sketches.select("id", "n", "print")
     known = member.filter("n > 0 and id is not null")
     classes = stored("classes", known.groupBy("n", "print").agg(F.min("id").alias("class_id")))
     ids = classes.select(F.col("class_id").alias("id"), "n", "print")
     heads = stored("heads", sketches.join(ids, ["id", "n", "print"]).dropDuplicates(["id", "n", "print"])
-                   .select("id", "n", "low"))
+                   .select("id", "n", "bits", "parities", "low"))
 
     counts = heads.select(F.explode("low").alias("s")).groupBy("s").count().filter(F.col("count") > _COMMON)
     counts = stored("counts", counts)
@@ -265,8 +292,9 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
     shared = spark.sparkContext.broadcast(common)
     schema = "id long, n int, short boolean, prefix array<long>"
     first = stored("prefixes", heads.mapInArrow(_prefixes(shared, percent, False), schema))
-    missing = first.filter("short").select("id")
-    whole = source.join(missing.distinct(), "id").mapInArrow(_whole_sets(words, table), "id long, n int, low array<long>")
+    # Stored by themselves, so that Spark knows how few they are and need not move all texts to find theirs.
+    missing = stored("missing", first.filter("short").select("id").distinct())
+    whole = source.join(missing, "id").mapInArrow(_whole_sets(words, table), "id long, n int, low array<long>")
     whole = stored("late-prefixes", whole.mapInArrow(_prefixes(shared, percent, True), schema))
     prefixes = first.filter("not short").union(whole)
     boundary = _boundary({r["n"]: r["count"] for r in classes.filter(F.col("n") <= 1000).groupBy("n").count()
@@ -282,13 +310,18 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         both = F.least(f"{one}most", f"{two}most")
         return both * 100 >= (F.col(f"{one}n") + F.col(f"{two}n") - both) * percent
 
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        known = (pairs.join(heads.toDF("a", "n_a", "low_a"), "a").join(heads.toDF("b", "n_b", "low_b"), "b")
-                 .select("a", "b", "n_a", "n_b", "low_a", "low_b"))
+        one, two = (heads.select(F.col("id").alias(end), F.struct("n", "bits").alias(side))
+                    for end, side in (("a", "x"), ("b", "y")))
+        near = stored(f"near-{name}", pairs.join(one, "a").join(two, "b").filter(_near(percent)).select("a", "b").distinct())
+        all_bits = heads.select("id", "n", "parities").join(ends(near), "id")
+        known = (near.join(all_bits.toDF("a", "n_a", "bits_a"), "a").join(all_bits.toDF("b", "n_b", "bits_b"), "b")
+                 .select("a", "b", "n_a", "n_b", "bits_a", "bits_b"))
         pairs = stored(name, known.mapInArrow(_possible(percent), "a long, b long").distinct())
-        text = source.filter("id is not null")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        text = text.join(ends, "id")
+        text = source.filter("id is not null").join(ends(pairs), "id")
         joined = (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b"))
         return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, words, table),
                                                                         "a long, b long")
@@ -308,10 +341,10 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         return members.filter(F.col("size") <= _SHORT), members.filter(F.col("size") > _SHORT)
 
     def across(short: DataFrame) -> DataFrame:
-        """Pairs of members of a short crowd that are near enough in size and not known to be connected."""
-        one, two = (short.select("crowd", F.struct("id", "n", "own").alias(side)) for side in ("x", "y"))
-        near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-        return one.join(two, "crowd").filter("x.id < y.id and x.own <> y.own").filter(near).select(
+        """Pairs of members of a short crowd that can reach the similarity and are not known to be connected."""
+        short = short.join(heads.select("id", "n", "bits"), ["id", "n"])
+        one, two = (short.select("crowd", F.struct("id", "n", "own", "bits").alias(side)) for side in ("x", "y"))
+        return one.join(two, "crowd").filter("x.id < y.id and x.own <> y.own").filter(_near(percent)).select(
             F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
     # Lists with the same hub have much the same members: together they are a crowd.

@@ -92,6 +92,18 @@ def test_groups_of_many_loosely_alike_texts_equal_brute_force(spark):
     assert_groups_equal_brute_force(spark, texts)
 
 
+def test_texts_that_only_share_a_passage_are_told_apart_without_splitting_them(spark, monkeypatch):
+    """Forty texts of 66 shingles, 60 of them common to all: too few for a link, which a few bits of each set show."""
+    monkeypatch.setattr(jaccard_join, "_split", None)
+    shared = prose(random.Random(9), [f"w{i}" for i in range(2000)], 62)
+    assert_groups_equal_brute_force(spark, [f"{shared} " + " ".join(f"own{i}-{k}" for k in range(6)) for i in range(40)])
+
+
+def test_large_crowds_of_loosely_alike_texts_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SHORT", 16)
+    test_groups_of_many_loosely_alike_texts_equal_brute_force(spark)
+
+
 def assert_groups_equal_brute_force(spark, texts):
     sets = [set(zip(w, w[1:], w[2:])) or ({tuple(w)} if w else set()) for w in
             (split_words(t, BLANK_SEPARATED) for t in texts)]
