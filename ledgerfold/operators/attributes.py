@@ -75,8 +75,10 @@ def encode_attributes(keyed: DataFrame, id_field: str = "id_recebivel", sort_fie
     """
     kinds = F.transform_values(last_values(F.from_json(F.col("raw"), "map<string,variant>")),
                                lambda k, v: F.schema_of_variant(v))
-    staged = keyed.select("msg_seq", "key", F.coalesce("sort_key", F.lit("unknown")).alias("sort_key"),
-                          F.explode("attrs").alias("name", "_text"), kinds.alias("_kinds"))
+    # Read once per message: next to the explode it would be read again for every attribute.
+    typed = keyed.withColumn("_kinds", kinds)
+    staged = typed.select("msg_seq", "key", F.coalesce("sort_key", F.lit("unknown")).alias("sort_key"),
+                          F.explode("attrs").alias("name", "_text"), "_kinds")
     kept = staged.filter(~F.col("name").isin(id_field, sort_field))
     kind = F.element_at(F.col("_kinds"), F.col("name"))
     return kept.select("msg_seq", "key", "sort_key", "name", _tag(kind).alias("tag"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import cancellation, history_item, message_rows, negotiation, opening, write_base
+from ledgerfold.operators import attributes as A
 from ledgerfold.plans import index, ingest, lifecycle, windows
 
 
@@ -233,6 +234,14 @@ def test_encode_attributes_tags(spark, scratch):
                    "o": ("S", '{"k":[1,2]}')}
 
 
+def test_attribute_types_are_read_once_per_message(spark, capsys):
+    """The plan, last step first, reads the types before it makes one row per attribute."""
+    messages = spark.createDataFrame([], "msg_seq long, value string, arrival_ts timestamp")
+    A.encode_attributes(A.extract_keys(messages.union(messages))).explain("extended")
+    plan = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert "variant" in plan.lower() and "VariantType" not in plan.split("Generate")[0]
+
+
 def test_lenient_numbers(spark):
     from ledgerfold.functions.numbers import lenient_double, lenient_int
     texts = [" 12 ", "12.0", "1.5E+03", "abc", "1e2", "99999999999", "-7", "", None, "0x1p3", "12d"]
