@@ -206,18 +206,12 @@ def _boundary(sizes: dict[int, int], percent: int) -> int:
 
 
 def _signatures(percent: int, boundary: int) -> Column:
-    """All signatures of a set, from its prefix, as (``s``, ``most``).
-
-    Two sets first meet at the first shingle they share. From there on each still has ``most`` shingles, so they
-    share no more than the smaller of the two numbers.
-    """
+    """All signatures of a set, from its prefix."""
     prefix, n = F.col("prefix"), F.col("n")
     pairs = F.flatten(F.transform(prefix, lambda a, i: F.transform(
-        F.slice(prefix, i + 2, F.size(prefix)),
-        lambda b: F.struct(F.xxhash64(F.least(a, b), F.greatest(a, b)).alias("s"), (n - i).alias("most")))))
-    single = F.transform(F.slice(prefix, 1, F.greatest(F.size(prefix) - 1, F.lit(1))),
-                         lambda a, i: F.struct(a.alias("s"), (n - i).alias("most")))
-    none = F.array().cast("array<struct<s: bigint, most: int>>")
+        F.slice(prefix, i + 2, F.size(prefix)), lambda b: F.xxhash64(F.least(a, b), F.greatest(a, b)))))
+    single = F.slice(prefix, 1, F.greatest(F.size(prefix) - 1, F.lit(1)))
+    none = F.array().cast("array<bigint>")
     return F.concat(F.when(n * percent <= boundary * 100, pairs).otherwise(none),
                     F.when(n > boundary, single).otherwise(none))
 
@@ -299,16 +293,9 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
     prefixes = first.filter("not short").union(whole)
     boundary = _boundary({r["n"]: r["count"] for r in classes.filter(F.col("n") <= 1000).groupBy("n").count()
                          .collect()}, percent)
-    posted = prefixes.select("id", "n", F.inline(_signatures(percent, boundary)))
-    lists = posted.groupBy("s").agg(F.min(F.struct("id", "n", "most")).alias("hub"), F.max("id").alias("last"))
-    lists = lists.filter("hub.id < last").select("s", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"),
-                                                 F.col("hub.most").alias("hub_most"))
-    posted = stored("lists", posted.join(lists, "s"))
-
-    def reachable(one: str, two: str) -> Column:
-        """Whether two members of a list, by the prefix of their columns, can still reach the similarity."""
-        both = F.least(f"{one}most", f"{two}most")
-        return both * 100 >= (F.col(f"{one}n") + F.col(f"{two}n") - both) * percent
+    posted = prefixes.select("id", "n", F.explode(_signatures(percent, boundary)).alias("s"))
+    lists = posted.groupBy("s").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+    posted = stored("lists", posted.join(lists.filter("hub < last").select("s", "hub"), "s"))
 
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -326,8 +313,7 @@ def similarity_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, w
         return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, words, table),
                                                                         "a long, b long")
 
-    hubs = posted.filter("id <> hub").filter(reachable("", "hub_"))
-    hubs = hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    hubs = posted.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored("hub-links", linked(hubs, "hub-pairs"))
 
     groups = stored("groups", connected_components(spark, links, f"{folder}/first"))
