@@ -27,7 +27,7 @@ def first_line(plan: str, word: str) -> int:
     return next(i for i, line in enumerate(plan.splitlines()) if word in line)
 
 
-@pytest.mark.parametrize("rules", [StreamRules(), StreamRules.first_rules()])
+@pytest.mark.parametrize("rules", [StreamRules(), StreamRules.first_rules(), StreamRules.second_rules()])
 def test_many_touched_receivables_are_picked_after_their_rows_are_combined(spark, scratch, monkeypatch, rules):
     base = B.write_base(spark, f"{scratch}/base", messages(), [B.history_item("r1", "agendado", "agendado", {"valor_original": "7"})])
     job = LifecycleStream(spark, f"{scratch}/out", tables.history(spark, base), rules)
