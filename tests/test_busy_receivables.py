@@ -5,10 +5,15 @@ All messages are made up for the tests.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 import builders as B
 from ledgerfold.plans import common
+from ledgerfold.schemas import MESSAGE_SCHEMA
 from ledgerfold.sources import tables, topics
 from ledgerfold.streaming.lifecycle import LifecycleStream, StreamRules, run_available
 
@@ -39,3 +44,17 @@ def test_many_touched_receivables_are_picked_after_their_rows_are_combined(spark
     assert rows_of(folded) == few and few.keys() == {"busy", "r1", "r2"}
     plan = folded._jdf.queryExecution().optimizedPlan().toString()
     assert first_line(plan, "LeftSemi") < first_line(plan, "Aggregate")
+
+
+def test_the_bucket_of_a_busy_receivable_is_written_by_several_tasks(spark, scratch):
+    events = [B.cancellation("busy", str(uuid.uuid4()), float(i)) for i in range(2000)]
+    sent = spark.createDataFrame(B.message_rows(events), MESSAGE_SCHEMA).repartition(8)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "20kb")
+    try:
+        path, _ = common.write_parsed(spark, sent, f"{scratch}/parsed", buckets=4)
+    finally:
+        spark.conf.unset(size)
+    bucket, = [f for f in os.listdir(path) if f.startswith("bucket=")]
+    assert len([f for f in os.listdir(f"{path}/{bucket}") if f.endswith(".parquet")]) > 1
+    assert common.read_events(spark, path).agg(F.count_distinct("id_cancelamento")).first()[0] == 2000
