@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders as B
-from ledgerfold.plans import common
+from ledgerfold.plans import common, windows
 from ledgerfold.schemas import MESSAGE_SCHEMA
 from ledgerfold.sources import tables, topics
 from ledgerfold.streaming.lifecycle import LifecycleStream, StreamRules, run_available
@@ -46,6 +46,17 @@ def test_many_touched_receivables_are_picked_after_their_rows_are_combined(spark
     assert first_line(plan, "LeftSemi") < first_line(plan, "Aggregate")
 
 
+def test_refold_of_many_receivables_equals_that_of_few(spark, scratch, monkeypatch):
+    base = B.write_base(spark, f"{scratch}/base", messages(), [B.history_item("old", "agendado", "agendado", {"valor_original": "7"})])
+    bounds = B.EPOCH, B.EPOCH.replace(minute=4)  # the messages of the last second are left out
+    few = rows_of(windows.refold(spark, base, *bounds))
+    monkeypatch.setattr(common, "MAX_BROADCAST_IDS", 0, raising=False)
+    folded = windows.refold(spark, base, *bounds)
+    assert rows_of(folded) == few and "busy" in few and "old" not in few
+    plan = folded._jdf.queryExecution().optimizedPlan().toString()
+    assert first_line(plan, "LeftSemi") < first_line(plan, "Aggregate")
+
+
 def test_the_bucket_of_a_busy_receivable_is_written_by_several_tasks(spark, scratch):
     events = [B.cancellation("busy", str(uuid.uuid4()), float(i)) for i in range(2000)]
     sent = spark.createDataFrame(B.message_rows(events), MESSAGE_SCHEMA).repartition(8)
