@@ -26,7 +26,7 @@ from ledgerfold.llm.recent import Recent
 from ledgerfold.llm.text import chunks, joined, row_slices
 
 _SPACE = regex.compile(r"\p{White_Space}+")
-_SLICE = 16 << 20
+_SLICE = 1 << 20  # text bytes encoded at a time; their ids and decoded text take several times as much
 
 
 def _byte_letters() -> dict[int, str]:
@@ -39,7 +39,7 @@ def _byte_letters() -> dict[int, str]:
 class WordBpe:
     """Encoder and decoder for a vocabulary with word-end marks, built from the vocabulary file's text."""
 
-    def __init__(self, definition: str, remember: int = 400_000):
+    def __init__(self, definition: str, remember: int = 100_000):
         spec = json.loads(definition)
         model = spec["model"]
         self.vocabulary: dict[str, int] = model["vocab"]

@@ -224,6 +224,15 @@ def test_columns_of_texts_become_the_same_words_as_single_texts(tokenizer_dir):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [ours.encode(t or "").tolist() for t in texts]
 
 
+def test_word_encoder_remembers_a_bounded_number_of_words(tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        ours = bpe.WordBpe(f.read())
+    for start in range(0, 180_000, 20_000):  # made-up words, none twice
+        ours.encode_all(pa.array([" ".join(f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop"))
+                                           for i in range(start, start + 20_000))]))
+    assert sum(len(m) + len(m.older) for m in (ours.known, ours.known_chunks)) <= 300_000
+
+
 def test_a_lookup_does_not_walk_through_what_is_remembered():
     class Counted(Recent):
         def __iter__(self):
