@@ -127,12 +127,13 @@ def _spaced(names: pa.Array, ids: np.ndarray, starts: np.ndarray) -> list[bytes]
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> WordBpe:
-    return WordBpe(definition)
+def _loaded(definition: str, remember: int) -> WordBpe:
+    return WordBpe(definition, remember)
 
 
 def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str, results: dict[str, str],
-            values: Callable[[WordBpe, np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
+            values: Callable[[WordBpe, np.ndarray, np.ndarray], list[pa.Array]], size: int,
+            remember: int) -> DataFrame:
     """``docs`` without its text column but with ``results``, computed from the token ids of a slice of texts at a time.
 
     Encoding and decoding share one Python worker and its vocabulary, and only a slice's results are held at once.
@@ -144,10 +145,10 @@ def _sliced(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col
     input_columns = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).alias("text to encode"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value)
+        bpe = _loaded(shared.value, remember)
         for batch in batches:
             texts = batch.column(len(kept))
-            for rows in row_slices(texts, size=_SLICE):
+            for rows in row_slices(texts, size=size):
                 new = values(bpe, *bpe.encode_all(texts[rows]))
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[rows] for k in range(len(kept))), *new], names)
 
@@ -166,7 +167,8 @@ def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_c
         return [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids)),
                 pa.array(_spaced(bpe.spaced_names, ids, starts), pa.binary()).cast(pa.string())]
 
-    return _sliced(spark, docs, vocabulary_file, text_col, {ids_col: "array<int>", decoded_col: "string"}, values)
+    return _sliced(spark, docs, vocabulary_file, text_col, {ids_col: "array<int>", decoded_col: "string"}, values,
+                   size=_SLICE, remember=100_000)
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
@@ -179,5 +181,7 @@ def token_digests(spark: SparkSession, docs: DataFrame, vocabulary_file: str, te
                    for names in (bpe.spaced_ids, bpe.spaced_names))
         return [pa.array(np.diff(starts), pa.int64()), *digests]
 
+    # Digests are short, which leaves room for larger slices and more remembered words.
     return _sliced(spark, docs, vocabulary_file, text_col,
-                   {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, values)
+                   {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, values,
+                   size=16 * _SLICE, remember=400_000)
